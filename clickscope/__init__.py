@@ -20,3 +20,19 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Pandas UDFs defined here then run on executors that do not have the
+    package installed (a plain ``spark-submit`` with the code on the driver).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -34,7 +35,11 @@ def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else value
     if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime().replace(tzinfo=None)
+        value = value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, datetime.datetime):
+        if value.time() == datetime.time(0):
+            return value.date()
+        return value
     if isinstance(value, np.ndarray):
         value = value.tolist()
     if isinstance(value, (list, tuple)):
