@@ -142,3 +142,34 @@ def app_features(cleaned: DataFrame) -> DataFrame:
 def negative_metric_quarantine(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows with a negative session metric, with the reason."""
     return cleaned.where(has_negative_metric()).withColumn("reason", F.lit("negative_session_metric"))
+
+
+def cleaned_per_batch(rows: DataFrame, batch: str, keys: list[str]) -> DataFrame:
+    """The cleaned-table columns computed over each batch on its own.
+
+    Used for uploaded files: each file's sessions, median price and calendar
+    fields come from that file alone.  Rows must have a real date; the
+    session metrics and median are per (batch, session) and per batch.
+    """
+    with_session = rows.where(F.col("session_id").isNotNull())
+    sessions = with_session.groupBy(batch, "session_id").agg(
+        F.count("click_order").alias("total_clicks"),
+        F.avg("price").alias("avg_price"),
+        F.countDistinct("page2_clothing_model").alias("unique_products"),
+        F.max("page").alias("browsing_depth"),
+    )
+    medians = rows.groupBy(batch).agg(
+        F.coalesce(F.median("price"), F.lit(DEFAULT_MEDIAN)).cast("double").alias("median_price")
+    )
+    date = calendar.click_date()
+    good, _ = split_valid_dates(rows)
+    return (
+        good.join(sessions, [batch, "session_id"], "left")
+        .join(medians, batch, "left")
+        .withColumn("weekday", calendar.weekday(date))
+        .withColumn("weekend", calendar.weekend(F.col("weekday")))
+        .withColumn(
+            "high_price_preference", F.when(F.col("price") > F.col("median_price"), 1).otherwise(0).cast("int")
+        )
+        .drop("median_price")
+    )
