@@ -13,7 +13,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.models.tuning import SearchResult, random_search, sample_settings, with_folds
+from clickscope.models.tuning import SearchResult, random_search, right_sized, sample_settings, with_folds
 from clickscope.operators import prepare
 
 # Search space of the tuned boosted regressor.
@@ -42,14 +42,27 @@ def scaled_split(split: DataFrame, features: list[str], target: str) -> tuple[Da
     return scaled.where(~F.col("is_test")), scaled.where(F.col("is_test")), stats
 
 
-def boosted_search(train: DataFrame, features: list[str], target: str, n_settings: int = 20, seed: int = 65,
+def boosted_space(budget: str = "full") -> tuple[dict, int]:
+    """(search space, settings sampled) of a budget.
+
+    ``full`` samples 20 settings from the whole space; ``quick`` samples 2
+    from the space with the smallest tree count and depth only.
+    """
+    if budget == "full":
+        return BOOSTED_GRID, 20
+    quick = dict(BOOSTED_GRID, maxIter=[min(BOOSTED_GRID["maxIter"])], maxDepth=[min(BOOSTED_GRID["maxDepth"])])
+    return quick, 2
+
+
+def boosted_search(train: DataFrame, features: list[str], target: str, budget: str = "full", seed: int = 65,
                    parallelism: int = 4) -> SearchResult:
     """Random search of the boosted regressor by 3-fold CV mean squared error."""
-    data = VectorAssembler(inputCols=features, outputCol="features").transform(
+    data = right_sized(VectorAssembler(inputCols=features, outputCol="features").transform(
         with_folds(train, 3, seed)
-    ).select("features", F.col(target).cast("double").alias("label"), "fold").cache()
+    ).select("features", F.col(target).cast("double").alias("label"), "fold")).cache()
     gbt = GBTRegressor(lossType="squared", seed=seed, maxBins=64)
-    settings = sample_settings(BOOSTED_GRID, n_settings, seed)
+    space, n_settings = boosted_space(budget)
+    settings = sample_settings(space, n_settings, seed)
     result = random_search(gbt, settings, RegressionEvaluator(metricName="mse"), data, 3, parallelism)
     data.unpersist()
     return result
