@@ -98,7 +98,7 @@ class ScalerStats:
         src = f"`{source or c}`"
         if not self.varies.get(c) or not self.stds.get(c):
             return f"CASE WHEN {src} IS NULL THEN CAST(NULL AS DOUBLE) ELSE 0.0D END"
-        return f"(CAST({src} AS DOUBLE) - ({self.means[c]!r}D)) / ({self.stds[c]!r}D)"
+        return f"(CAST({src} AS DOUBLE) - ({float(self.means[c])!r}D)) / ({float(self.stds[c])!r}D)"
 
     def transformer(self, suffix: str = "") -> SQLTransformer:
         """A stage replacing (or, with ``suffix``, adding) the scaled columns."""
