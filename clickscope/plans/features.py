@@ -57,10 +57,21 @@ def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.cleaned_clicks(load_clicks(spark, tables_dir))
 
 
+def written_clicks(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Write the clean click table under ``out`` once and read it back.
+
+    The session metrics, the median and the widened clicks all start from
+    the clean table; reading a written table three times (each read pruned
+    to its columns) replaces three repetitions of the dedup shuffle.
+    """
+    load_clicks(spark, tables_dir).write.parquet(f"{out}/clicks")
+    return read_clean_clicks(spark, f"{out}/clicks")
+
+
 def build_cleaned_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline feature job: write the cleaned table and its date quarantine."""
-    clicks = load_clicks(spark, tables_dir)
     out = new_run_dir(spark, "cleaned_clicks")
+    clicks = written_clicks(spark, tables_dir, out)
     feat.invalid_date_quarantine(clicks).write.parquet(f"{out}/quarantine")
     feat.cleaned_clicks(clicks).write.parquet(f"{out}/cleaned")
     return spark.read.parquet(f"{out}/cleaned").select(*CLEANED_COLUMNS)
@@ -89,9 +100,9 @@ def app_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_app_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The app's feature chain: check, quarantine negatives, write features."""
-    cleaned = cleaned_table(spark, tables_dir)
-    features = feat.app_features(cleaned)
     out = new_run_dir(spark, "app_features")
+    cleaned = feat.cleaned_clicks(written_clicks(spark, tables_dir, out))
+    features = feat.app_features(cleaned)
     feat.negative_metric_quarantine(cleaned).write.parquet(f"{out}/quarantine")
     features.write.parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features").select(*features.columns)
