@@ -1,7 +1,7 @@
-"""SQL building blocks shared by the reference queries of the jobs.
+"""SQL building blocks shared by the check queries of the jobs.
 
 They restate, in engine-neutral SQL, what the clean click table and the
-cleaned (feature) table contain, so each job's reference query can start
+cleaned (feature) table contain, so each job's check query can start
 from the same definitions.
 """
 

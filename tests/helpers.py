@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run on DuckDB."""
+"""Comparison of Spark results with check SQL run on DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Metrics and cluster summaries on stand-in scores, against reference SQL."""
+"""Metrics and cluster summaries on stand-in scores, against check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Profiles, distributions and correlations against reference SQL."""
+"""Profiles, distributions and correlations against check SQL."""
 
 from __future__ import annotations
 
