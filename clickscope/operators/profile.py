@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions import calendar
+from clickscope.operators.quantiles import exact_quantiles
 from clickscope.sources import codes
 
 
@@ -44,10 +45,10 @@ def preview(clicks: DataFrame, n: int = 5) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max per column.
 
-    All statistics of all columns come from a single aggregation pass.  The
-    quartiles use Spark's exact ``percentile``, whose buffer keeps one counter
-    per distinct value; for high-cardinality columns on very large tables,
-    the approximate profile (``approx_quartiles``) keeps memory bounded.
+    Counts, means, deviations and extremes come from one aggregation pass.
+    The quartiles are exact (interpolated between order statistics) and are
+    found by bounded selection (:func:`~clickscope.operators.quantiles.exact_quantiles`),
+    so no task ever holds all distinct values of a column.
     """
     aggs = []
     for c in columns:
@@ -57,7 +58,6 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
         ]
     structs = [
@@ -67,14 +67,22 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
             F.col(f"{c}__mean").alias("mean"),
             F.col(f"{c}__std").alias("std"),
             F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q25"),
-            F.col(f"{c}__q")[1].alias("median"),
-            F.col(f"{c}__q")[2].alias("q75"),
             F.col(f"{c}__max").alias("max"),
         )
         for c in columns
     ]
-    return _rows_from_one(df.agg(*aggs), structs)
+    basics = _rows_from_one(df.agg(*aggs), structs)
+    long = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("v")) for c in columns]))
+    )
+    q = exact_quantiles(long, [0.25, 0.5, 0.75]).groupBy(F.col("key").alias("column_name")).agg(
+        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q25"),
+        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
+        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q75"),
+    )
+    return basics.join(q, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "q25", "median", "q75", "max"
+    )
 
 
 def label_counts(clicks: DataFrame, code_labels: DataFrame, column: str, dimension: str, out: str) -> DataFrame:

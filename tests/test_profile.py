@@ -82,3 +82,19 @@ def test_prune_plan_drops_every_primary(spark, sf_small):
             assert partners == 0 or partners is None
         if action == "dropped_correlated":
             assert partners > 0
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from clickscope.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    a = np.concatenate([rng.integers(0, 5, 3000), rng.normal(100, 20, 500).round(1), [1e9]])
+    b = rng.normal(0, 1, 7)
+    rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("a", None)]
+    df = spark.createDataFrame(rows, "key string, v double")
+    got = {(r.key, r.p): r.value for r in exact_quantiles(df, [0.1, 0.25, 0.5, 0.9], ranges=8).collect()}
+    for key, data in [("a", a), ("b", b)]:
+        for p in [0.1, 0.25, 0.5, 0.9]:
+            assert got[(key, p)] == pytest.approx(float(np.quantile(data, p)), rel=1e-12)
