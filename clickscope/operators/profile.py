@@ -42,14 +42,23 @@ def preview(clicks: DataFrame, n: int = 5) -> DataFrame:
     return clicks.orderBy("click_id").limit(n)
 
 
+# Distinct values up to which Spark's exact percentile buffer stays small.
+PERCENTILE_BUFFER_LIMIT = 200_000
+
+
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max per column.
 
-    Counts, means, deviations and extremes come from one aggregation pass.
-    The quartiles are exact (interpolated between order statistics) and are
-    found by bounded selection (:func:`~clickscope.operators.quantiles.exact_quantiles`),
-    so no task ever holds all distinct values of a column.
+    One cheap pass estimates each column's distinct values.  Columns with at
+    most ``PERCENTILE_BUFFER_LIMIT`` of them get their exact quartiles from
+    Spark's ``percentile`` in the main aggregation pass (its buffer holds one
+    counter per distinct value, so it stays small); larger columns get exact
+    quartiles by bounded selection
+    (:func:`~clickscope.operators.quantiles.exact_quantiles`), so no task
+    ever holds all distinct values of a column.
     """
+    estimate = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in columns]).first()
+    small = [c for c in columns if (estimate[c] or 0) <= PERCENTILE_BUFFER_LIMIT]
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
@@ -60,6 +69,8 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
             F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max"),
         ]
+        if c in small:
+            aggs.append(F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"))
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -67,21 +78,31 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
             F.col(f"{c}__mean").alias("mean"),
             F.col(f"{c}__std").alias("std"),
             F.col(f"{c}__min").alias("min"),
+            *(
+                [F.col(f"{c}__q")[i].alias(name) for i, name in enumerate(["q25", "median", "q75"])]
+                if c in small
+                else [F.lit(None).cast("double").alias(name) for name in ["q25", "median", "q75"]]
+            ),
             F.col(f"{c}__max").alias("max"),
         )
         for c in columns
     ]
     basics = _rows_from_one(df.agg(*aggs), structs)
+    large = [c for c in columns if c not in small]
+    if not large:
+        return basics
     long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("v")) for c in columns]))
+        F.inline(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("v")) for c in large]))
     )
     q = exact_quantiles(long, [0.25, 0.5, 0.75]).groupBy(F.col("key").alias("column_name")).agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q25"),
-        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
-        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q75"),
+        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("_q25"),
+        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("_median"),
+        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("_q75"),
     )
     return basics.join(q, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "median", "q75", "max"
+        "column_name", "count", "mean", "std", "min",
+        F.coalesce("q25", "_q25").alias("q25"), F.coalesce("median", "_median").alias("median"),
+        F.coalesce("q75", "_q75").alias("q75"), "max",
     )
 
 

@@ -21,20 +21,24 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickscope.runtime import work_root
+
 
 def _bucket(cuts_col: str) -> F.Column:
     """Index of the value range of ``v``: the number of cuts below it."""
     return F.size(F.filter(F.col(cuts_col), lambda c: c < F.col("v")))
 
 
-def exact_quantiles(values: DataFrame, probs: list[float], ranges: int = 1024) -> DataFrame:
+def exact_quantiles(values: DataFrame, probs: list[float], ranges: int = 128) -> DataFrame:
     """(key, p, value) for a long table of (key, v); NULL values ignored.
 
     ``ranges`` value ranges per key bound the work of the final step to
-    about 1 / ``ranges`` of a key's values.
+    about 1 / ``ranges`` of a key's values.  The values are read by several
+    passes, so they are checkpointed once first.
     """
     spark = values.sparkSession
-    values = values.where(F.col("v").isNotNull())
+    work_root(spark)
+    values = values.where(F.col("v").isNotNull()).checkpoint(eager=True)
     cut_probs = [i / ranges for i in range(1, ranges)]
     stats = values.groupBy("key").agg(
         F.count("v").alias("n"), F.percentile_approx("v", cut_probs, 10 * ranges).alias("cuts")
