@@ -17,18 +17,15 @@ floor((n - 1) p) and ceil((n - 1) p), as in ``percentile``.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.runtime import work_root
 
 
-def _bucket(cuts_col: str) -> F.Column:
-    """Index of the value range of ``v``: the number of cuts below it."""
-    return F.size(F.filter(F.col(cuts_col), lambda c: c < F.col("v")))
-
-
 def exact_quantiles(values: DataFrame, probs: list[float], ranges: int = 128) -> DataFrame:
     """(key, p, value) for a long table of (key, v); NULL values ignored.
 
@@ -46,8 +43,16 @@ def exact_quantiles(values: DataFrame, probs: list[float], ranges: int = 128) ->
     info = {r["key"]: (r["n"], sorted(set(r["cuts"] or []))) for r in stats.collect()}
     if not info:
         return spark.createDataFrame([], "key string, p double, value double")
-    cut_table = spark.createDataFrame([(k, cuts) for k, (_, cuts) in info.items()], "key string, cuts array<double>")
-    ranged = values.join(F.broadcast(cut_table), "key").withColumn("r", _bucket("cuts")).drop("cuts")
+    # value range of every value: a binary search over its key's cut points
+    parts = []
+    for key, (_, cuts) in info.items():
+        splits = [float("-inf"), *cuts, float("inf")]
+        parts.append(
+            Bucketizer(splits=splits, inputCol="v", outputCol="_r")
+            .transform(values.where(F.col("key") == key))
+            .select("key", "v", F.col("_r").cast("int").alias("r"))
+        )
+    ranged = reduce(DataFrame.unionByName, parts)
     counts = ranged.groupBy("key", "r").count().collect()
     per_key: dict = {}
     for row in counts:
