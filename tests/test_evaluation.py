@@ -108,3 +108,15 @@ def test_scaled_features_have_unit_deviation(spark, sf_tiny):
 
     row = scaled.agg(*[F.stddev_pop(c).alias(c) for c in ["total_clicks", "price"]]).first()
     assert row.total_clicks == pytest.approx(1.0) and row.price == pytest.approx(1.0)
+
+
+def test_per_model_auc_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows = [(m, int(rng.integers(0, 2)), float(rng.integers(0, 40))) for m in ("a", "b") for _ in range(400)]
+    df = spark.createDataFrame(rows, "model string, label int, score double")
+    got = {r.model: r.roc_auc_scores for r in evaluation.per_model_auc(df, "model", "label", "score").collect()}
+    for m in ("a", "b"):
+        pos = [s for mm, lab, s in rows if mm == m and lab == 1]
+        neg = [s for mm, lab, s in rows if mm == m and lab == 0]
+        brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+        assert got[m] == pytest.approx(brute)
