@@ -85,25 +85,29 @@ def mix_sources(
     source: str = "source",
     text: str = "text",
     weights: dict[str, float] | None = None,
+    balance: float = 0.5,
     block_bytes: int = 65_536,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Add the place of every row in the mixture: ``slot``, then ``queue_start`` within a slot.
 
     Also adds ``block``, ``release`` and ``deadline``.  A block is a stretch of
     ``block_bytes`` of a source's texts in input order, and a document belongs
-    to the block in which it starts.  Without ``weights`` a source counts by the
-    square root of its size, which lifts small sources.  A source without a
+    to the block in which it starts.  Without ``weights`` a source counts by its size
+    to the power ``balance``; less than 1 lifts small sources.  A source without a
     weight has weight 0 and follows when all others are used up.  Every row
     stays in the result.  Null sources form one source, null texts are empty.
     The number of sources must fit in the driver; nothing else goes there.
+    ``keep`` names the columns to return, the source among them; default: all.
     """
     names = ("block", "slot", "release", "deadline", "queue_start", "_size")
-    rows = df.drop(*names).withColumn("_size", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long"))
+    size = (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("_size")
+    rows = df.select(*[df[f"`{c}`"] for c in (df.columns if keep is None else keep) if c not in names], size)
     placed = queue_starts(rows, source, "_size", "mixture")
     totals = {r[0]: r[1] for r in placed.groupBy(source).agg(F.max("queue_start")).collect()}
     order = sorted(totals, key=lambda name: (name is None, name))
     blocks = np.array([totals[name] // block_bytes + 1 for name in order], np.int64)
-    given = blocks**0.5 if weights is None else np.array([float(weights.get(name, 0)) for name in order])
+    given = blocks**balance if weights is None else np.array([float(weights.get(name, 0)) for name in order])
     schedule = Schedule(blocks, given)
     kept = [c for c in placed.columns if c != "_size"]
 
@@ -119,8 +123,7 @@ def mix_sources(
                 names=[*kept, "block", "slot", "release", "deadline"],
             )
 
-    fields = ", ".join(f"{n} long" for n in ("block", "slot", "release", "deadline"))
     schema = placed.select(*kept).schema
-    for field in fields.split(", "):
-        schema = schema.add(*field.split())
+    for name in ("block", "slot", "release", "deadline"):
+        schema = schema.add(name, "long")
     return placed.mapInArrow(run, schema)

@@ -10,7 +10,6 @@ cuts of its own documents, and remainders carry over tasks as well as windows.
 from __future__ import annotations
 
 import base64
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -31,11 +30,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END = 0
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file: a base64 token and its id on each line."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def load_encoding(content: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content: a base64 token and its id on each line."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    if len(ranks) > 1 << 16:
+        raise ValueError("ids must fit in 16 bits")
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def tokenize(df: DataFrame, id_: str, text: str, queue: str, rank_file: str) -> DataFrame:
@@ -43,9 +43,11 @@ def tokenize(df: DataFrame, id_: str, text: str, queue: str, rank_file: str) ->
     rows = df.select(F.col(id_).alias("id"), F.col(queue).alias("queue"), F.coalesce(text, F.lit("")).alias("text"))
     schema = StructType([rows.schema["id"], rows.schema["queue"]])
     schema = schema.add("ids", "binary").add("doc_tokens", "long").add("task", "long").add("queue_start", "long")
+    with open(rank_file, "rb") as file:  # about a megabyte, whatever the size of the table
+        ranks = df.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(rank_file).encode_ordinary
+        encode = load_encoding(ranks.value).encode_ordinary
         totals, task = RunningTotals(), TaskContext.get().partitionId()
         for batch in batches:
             for piece in pieces(batch, "text"):
@@ -134,6 +136,7 @@ def pack_documents(
     text: str = "text",
     source: str = "source",
     weights: dict[str, float] | None = None,
+    balance: float = 1.0,
     length: int = 1024,
 ) -> DataFrame:
     """One row for each piece of a document, with its sequence and offset there.
@@ -149,7 +152,7 @@ def pack_documents(
     totals = {r[0]: r[1] for r in tokens.groupBy("queue").agg(F.sum("doc_tokens")).collect()}
     order = sorted(totals, key=lambda name: (name is None, name))
     sizes = np.array([totals[name] for name in order], np.int64)
-    shares = sizes.astype(float) if weights is None else np.array([float(weights.get(name, 0)) for name in order])
+    shares = sizes.astype(float) ** balance if weights is None else np.array([float(weights.get(name, 0)) for name in order])
     robin = RoundRobin(sizes, shares) if order else None
     columns = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = StructType().add(id_, tokens.schema["id"].dataType)
