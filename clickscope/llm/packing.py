@@ -42,7 +42,7 @@ def tokenize(df: DataFrame, id_: str, text: str, queue: str, rank_file: str) ->
     """Save ``id_, queue, ids`` (16-bit little-endian, ended by id 0), their number and the place in the queue."""
     rows = df.select(F.col(id_).alias("id"), F.col(queue).alias("queue"), F.coalesce(text, F.lit("")).alias("text"))
     schema = StructType([rows.schema["id"], rows.schema["queue"]])
-    schema = schema.add("ids", "binary").add("doc_tokens", "long").add("task", "long").add("queue_start", "long")
+    schema = schema.add("ids", "binary").add("doc_tokens", "long").add("_task", "long").add("queue_start", "long")
     with open(rank_file, "rb") as file:  # about a megabyte, whatever the size of the table
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
 

@@ -46,27 +46,29 @@ def queue_starts(df: DataFrame, queue: str, size: str, name: str) -> DataFrame:
     the same starts.
     """
     kept = df.columns
-    schema = StructType([*df.schema, StructField("task", LongType()), StructField("queue_start", LongType())])
+    schema = StructType([*df.schema, StructField("_task", LongType()), StructField("queue_start", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, task = RunningTotals(), TaskContext.get().partitionId()
         for batch in batches:
             starts = totals.starts(batch.column(queue), batch.column(size).to_numpy())
             columns = [*batch.columns, pa.array(np.full(batch.num_rows, task, np.int64)), pa.array(starts)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "task", "queue_start"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "_task", "queue_start"])
 
     return with_task_offsets(saved(df.mapInArrow(run, schema), name), queue, size, name)
 
 
 def with_task_offsets(numbered: DataFrame, queue: str, size: str, name: str) -> DataFrame:
-    """Turn the starts within a task into starts within the whole queue; drops ``task``."""
-    earlier = Window.partitionBy("_queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    """Turn the starts within a task into starts within the whole queue; drops ``_task``."""
+    earlier = Window.partitionBy("_queue").orderBy("_of_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        numbered.groupBy("task", F.col(queue).alias("_queue"))
-        .agg(F.sum(size).alias("total"))
-        .select("task", "_queue", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+        numbered.groupBy(F.col("_task").alias("_of_task"), F.col(queue).alias("_queue"))
+        .agg(F.sum(size).alias("_total"))
+        .select("_of_task", "_queue", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
     )
     # Saved, so that Spark knows its size and sends it to the rows if it is small.
-    offsets = saved(offsets.withColumnRenamed("task", "_task"), name)
-    joined = numbered.join(offsets, (F.col("task") == F.col("_task")) & F.col(queue).eqNullSafe(F.col("_queue")))
-    return joined.withColumn("queue_start", F.col("queue_start") + F.col("offset")).drop("task", "_task", "_queue", "offset")
+    offsets = saved(offsets, name)
+    joined = numbered.join(offsets, (F.col("_task") == F.col("_of_task")) & F.col(queue).eqNullSafe(F.col("_queue")))
+    return joined.withColumn("queue_start", F.col("queue_start") + F.col("_offset")).drop(
+        "_task", "_of_task", "_queue", "_offset"
+    )
