@@ -80,7 +80,8 @@ def spending_model(rows: DataFrame, features: list[str], target: str = "avg_pric
     """Impute means, z-score, fit boosted trees on ``rows`` (all of them).
 
     Squared loss with full-row trees keeps the sum of predictions equal to
-    the sum of the target: each tree's leaves are residual means.
+    the sum of the target: each tree's leaves are residual means.  Scaled
+    features go to columns of their own, because the target is one of them.
     """
     means = rows.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features]).first()
     fill = ", ".join(
@@ -95,6 +96,6 @@ def spending_model(rows: DataFrame, features: list[str], target: str = "avg_pric
         featuresCol="features", labelCol=target, predictionCol="predicted_spending",
         maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed, lossType="squared", subsamplingRate=1.0,
     )
-    pipeline = Pipeline(stages=[impute, stats.transformer(), VectorAssembler(inputCols=features, outputCol="features"),
-                                gbt])
+    assemble = VectorAssembler(inputCols=[f"{c}_z" for c in features], outputCol="features")
+    pipeline = Pipeline(stages=[impute, stats.transformer(suffix="_z"), assemble, gbt])
     return pipeline.fit(rows)

@@ -50,8 +50,8 @@ def cleaned_clicks(
     Session metrics and the median are computed over *all* clicks, including
     those with an invalid date, then attached.  The session join is a plain
     left join on ``session_id``: the session table grows with the data, so
-    the broadcast decision is left to AQE's measured sizes, and AQE's skew
-    handling splits the crawler session's oversized partition.  The median
+    the broadcast decision is left to AQE's measured sizes.  Pass ``sessions``
+    as a written table to let AQE split the crawler session's rows.  The median
     is a one-row aggregate, so broadcasting it is always safe.
     """
     sessions = session_metrics(clicks) if sessions is None else sessions

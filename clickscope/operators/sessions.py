@@ -35,19 +35,21 @@ def session_metrics(clicks: DataFrame) -> DataFrame:
     )
 
 
-def approx_session_products(clicks: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_session_products(clicks: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Session click counts with a HyperLogLog estimate of distinct products.
 
     For logs too large for exact distinct counts: one pass, a fixed-size sketch
-    per session, no (session, product) shuffle.  ``rsd`` is the sketch's
-    relative standard deviation; small sessions are counted almost exactly.
+    per session, no (session, product) shuffle.  The sketch has
+    ``2 ** lg_config_k`` buckets; small sessions are counted almost exactly.
     """
     return (
         clicks.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
         .agg(
             F.count("click_order").alias("total_clicks"),
-            F.approx_count_distinct("page2_clothing_model", rsd).alias("unique_products"),
+            F.coalesce(
+                F.hll_sketch_estimate(F.hll_sketch_agg("page2_clothing_model", lg_config_k)), F.lit(0)
+            ).alias("unique_products"),
         )
     )
 

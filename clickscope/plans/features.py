@@ -53,8 +53,15 @@ MEDIAN_PRICE_SQL = with_ctes(CLICKS_CTE) + (
 
 
 def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned click table, computed lazily from the raw log."""
-    return feat.cleaned_clicks(load_clicks(spark, tables_dir))
+    """The cleaned click table, built from one scan of the raw log and written once.
+
+    Jobs read it several times (to fit, to count, to score); each read then
+    takes only its columns instead of repeating the dedup and the joins.
+    """
+    out = new_run_dir(spark, "cleaned_clicks")
+    clicks = written_clicks(spark, tables_dir, out)
+    feat.cleaned_clicks(clicks, written_sessions(clicks, out)).write.parquet(f"{out}/cleaned")
+    return spark.read.parquet(f"{out}/cleaned").select(*CLEANED_COLUMNS)
 
 
 def written_clicks(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -68,12 +75,23 @@ def written_clicks(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     return read_clean_clicks(spark, f"{out}/clicks")
 
 
+def written_sessions(clicks: DataFrame, out: str) -> DataFrame:
+    """Write the session metrics of ``clicks`` under ``out`` and read them back.
+
+    A join with a written table shuffles both sides for itself, so AQE can
+    split the rows of a very active session; joined with the aggregate
+    directly, they would stay in one task.
+    """
+    sess.session_metrics(clicks).write.parquet(f"{out}/sessions")
+    return clicks.sparkSession.read.parquet(f"{out}/sessions")
+
+
 def build_cleaned_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline feature job: write the cleaned table and its date quarantine."""
     out = new_run_dir(spark, "cleaned_clicks")
     clicks = written_clicks(spark, tables_dir, out)
     feat.invalid_date_quarantine(clicks).write.parquet(f"{out}/quarantine")
-    feat.cleaned_clicks(clicks).write.parquet(f"{out}/cleaned")
+    feat.cleaned_clicks(clicks, written_sessions(clicks, out)).write.parquet(f"{out}/cleaned")
     return spark.read.parquet(f"{out}/cleaned").select(*CLEANED_COLUMNS)
 
 
@@ -94,14 +112,15 @@ VALIDATE_SESSION_FEATURES_SQL = with_ctes(CLICKS_CTE, SESSIONS_CTE, CLEANED_CTE)
 
 
 def app_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The app feature table, computed lazily from the raw log."""
+    """The app feature table over the written cleaned clicks."""
     return feat.app_features(cleaned_table(spark, tables_dir))
 
 
 def build_app_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The app's feature chain: check, quarantine negatives, write features."""
     out = new_run_dir(spark, "app_features")
-    cleaned = feat.cleaned_clicks(written_clicks(spark, tables_dir, out))
+    clicks = written_clicks(spark, tables_dir, out)
+    cleaned = feat.cleaned_clicks(clicks, written_sessions(clicks, out))
     features = feat.app_features(cleaned)
     feat.negative_metric_quarantine(cleaned).write.parquet(f"{out}/quarantine")
     features.write.parquet(f"{out}/features")

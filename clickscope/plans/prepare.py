@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickscope.operators import correlation, prepare
 from clickscope.operators import features as feat
-from clickscope.plans.features import app_feature_table, cleaned_table, written_clicks
+from clickscope.plans.features import app_feature_table, cleaned_table, written_clicks, written_sessions
 from clickscope.plans.profile import ID_COLUMNS, PRUNABLE, _matrix_cte
 from clickscope.plans.shared_sql import CLEANED_CTE, CLICKS_CTE, SESSIONS_CTE, with_ctes
 from clickscope.runtime import new_run_dir
@@ -145,7 +145,8 @@ def prepare_model_table(spark: SparkSession, tables_dir: str, protected: list[st
     Returns the action taken for each cleaned column.
     """
     out = new_run_dir(spark, "model_table")
-    feat.cleaned_clicks(written_clicks(spark, tables_dir, out)).write.parquet(f"{out}/cleaned")
+    clicks = written_clicks(spark, tables_dir, out)
+    feat.cleaned_clicks(clicks, written_sessions(clicks, out)).write.parquet(f"{out}/cleaned")
     cleaned = spark.read.parquet(f"{out}/cleaned")
     matrix = correlation.correlation_matrix(cleaned, PRUNABLE)
     columns = [c for c in CLEANED_COLUMNS if c != "click_id"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickscope.operators import features as feat
 from clickscope.plans import features as jobs
@@ -121,3 +122,42 @@ def test_paths_chunking_does_not_change_result(spark, sf_tiny):
     a = session_paths(clicks, chunk=3).orderBy("session_id").collect()
     b = session_paths(clicks, chunk=1 << 30).orderBy("session_id").collect()
     assert a == b
+
+
+def test_approximate_products_are_close(spark, sf_small):
+    exact = jobs.session_metrics(spark, sf_small).select("session_id", F.col("unique_products").alias("exact"))
+    both = jobs.approx_unique_products(spark, sf_small).join(exact, "session_id")
+    off = F.abs(F.col("unique_products") - F.col("exact"))
+    assert both.where(off > 0.2 * F.col("exact")).count() == 0
+    assert both.agg(F.avg((off <= 0.05 * F.col("exact")).cast("int"))).first()[0] > 0.95
+
+
+def test_very_active_session_is_split(spark, tmp_path):
+    """The join with a written session table becomes a skew join."""
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in low}
+    n = F.col("id")
+    clicks = spark.range(0, 60_000, 1, 8).select(
+        n.alias("click_id"), F.when(n % 10 < 7, 1).otherwise(n).alias("session_id"), F.lit(2008).alias("year"),
+        F.lit(5).alias("month"), F.lit(3).alias("day"), n.alias("click_order"), F.lit(1).alias("country"),
+        F.lit(1).alias("page1_main_category"), F.sha2(n.cast("string"), 256).alias("page2_clothing_model"),
+        F.lit(1).alias("colour"), F.lit(1).alias("location"), F.lit(1).alias("model_photography"),
+        (n % 50).cast("double").alias("price"), F.lit(1).alias("price_2"), F.lit(1).alias("page"),
+    )
+    clicks.write.parquet(f"{tmp_path}/clicks")
+    clicks = spark.read.parquet(f"{tmp_path}/clicks")
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        joined = feat.cleaned_clicks(clicks, jobs.written_sessions(clicks, str(tmp_path)))
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

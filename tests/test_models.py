@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from clickscope.models import linear, segmentation
+from clickscope.operators import sampling
+from clickscope.plans import classification as class_jobs
 from clickscope.plans import regression as reg_jobs
 from clickscope.plans import segmentation as seg_jobs
+from clickscope.plans.features import cleaned_table
+from clickscope.runtime import write_text_file
 from clickscope.schema import REGRESSION_FEATURES
 
 
@@ -77,15 +85,43 @@ def test_cross_validation_from_moments_matches_direct(spark):
     assert got == pytest.approx(np.mean(errs), rel=1e-9)
 
 
-def test_spending_total_equals_target(spark, sf_tiny):
+def test_spending_predictions_are_prices(spark, sf_tiny):
+    target = cleaned_table(spark, sf_tiny).agg(F.sum("avg_price"), F.count("avg_price")).first()
     total = reg_jobs.total_predicted_spending(spark, sf_tiny).first()
-    assert total.total_predicted_spending == pytest.approx(total.target_total, rel=1e-6)
+    assert total.rows == target[1] and target[0] > 1000
+    assert total.target_total == pytest.approx(target[0], rel=1e-9)
+    assert total.total_predicted_spending == pytest.approx(target[0], rel=1e-6)
     hist = reg_jobs.spending_histogram(spark, sf_tiny).collect()
     assert len(hist) == 20 and sum(r.rows for r in hist) == total.rows
     points = reg_jobs.spending_scatter_points(spark, sf_tiny).agg(F.sum("points")).first()[0]
     assert points == total.rows
 
 
+def test_scoring_without_a_saved_model_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        reg_jobs.score_new_clicks_spending(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        class_jobs.score_uploaded_clicks(spark, str(tmp_path))
+
+
+def test_latest_saved_model_is_found(spark, tmp_path):
+    root = reg_jobs._best_model_root(spark, str(tmp_path), "best_regressor")
+    for stamp, run in ((2, "new"), (1, "old")):
+        write_text_file(spark, f"{root}/{stamp:020d}", f"{tmp_path}/{run}")
+    model = PipelineModel(stages=[SQLTransformer(statement="SELECT * FROM __THIS__")])
+    for run in ("old", "new"):
+        model.write().save(f"{tmp_path}/{run}/best_model")
+        write_text_file(spark, f"{tmp_path}/{run}/best_model.json", json.dumps({"features": [run]}))
+    assert reg_jobs.load_best_regressor(spark, str(tmp_path))[1] == ["new"]
+
+
+@pytest.mark.parametrize("minority", [0, 1])
+def test_smote_needs_two_minority_rows(spark, minority):
+    rows = spark.createDataFrame([(k, int(k >= minority), float(k), 1) for k in range(6)], "click_id long, label int, x double, c int")
+    with pytest.raises(sampling.TooFewMinorityRows):
+        sampling.smote(rows, ["x"], ["c"])
+
+
 def test_kmeans_laws(spark, sf_tiny):
     assigned, out = seg_jobs.run_segmentation(spark, sf_tiny)
     z = seg_jobs.Z
