@@ -195,7 +195,7 @@ def shared_passages(df: DataFrame, id_: str = "doc_id", text: str = "text", pass
     # The second order finds partners that share more of what comes before.
     for order in (["following", "preceding", "id", "at"], ["preceding", "following", "id", "at"]):
         array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        edges = array.mapInArrow(_edges, suffixes.schema).coalesce(1).sortWithinPartitions(*order)
+        edges = array.mapInArrow(_edges, suffixes.schema).repartition(1).sortWithinPartitions(*order)
         matches += [array.mapInArrow(_compare(passage), found), edges.mapInArrow(_compare(passage), found)]
     return merge_stretches(reduce(DataFrame.union, matches)).withColumnRenamed("id", id_)
 
