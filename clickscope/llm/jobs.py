@@ -92,8 +92,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a quarter of the labels is held out to measure accuracy."""
     documents = _read(spark, tables_dir, "documents")
-    labels = _read(spark, tables_dir, "labels").select("doc_id", "quality")
-    labelled = documents.where(_fold(4) != 2).select("doc_id", "text").join(labels, "doc_id")
-    weights = train_quality(labelled, "text", "quality", ["doc_id"])
+    labels = _read(spark, tables_dir, "labels").where(_fold(4) != 2)
+    weights = train_quality(documents, labels, "doc_id", "text", "quality")
     rows = documents.select("doc_id", (_fold(4) == 2).alias("held_out"), "text")
     return score_quality(rows, weights, keep=["doc_id", "held_out"])

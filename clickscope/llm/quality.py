@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text_arrays import Rolling, TextBlock, map_texts
+from .text_arrays import Rolling, TextBlock, map_texts, pieces
 
 BITS = 18
 
@@ -83,34 +83,42 @@ def fit_ftrl(
     return weight(np.arange(len(z)))
 
 
-def train_quality(labelled: DataFrame, text: str, label: str, order: list[str], max_texts: int = 12_000) -> np.ndarray:
-    """Weights learned from at most ``max_texts`` labelled rows, the first by a hash of ``order``.
+def train_quality(
+    documents: DataFrame, labels: DataFrame, key: str, text: str, label: str, max_texts: int = 12_000
+) -> np.ndarray:
+    """Weights learned from at most ``max_texts`` labelled documents, the first by a hash of ``key``.
 
-    The bound keeps the fit small whatever the table's size; it runs in one
-    task and only the weights reach the driver.  Rows with a null label take no
-    part.  Without rows all weights are zero and every score is one half.
+    The bound keeps the fit small whatever the size of the tables; it runs in
+    one task and only the weights reach the driver.  Rows with a null key or
+    label take no part.  Without rows all weights are zero and every score is
+    one half.
     """
     sample = (
-        labelled.where(F.col(label).isNotNull())
-        .select(F.xxhash64(*order).alias("place"), F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("double").alias("label"))
-        .orderBy("place", "text", "label")
+        labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+        .select(F.col(key).alias("id"), F.col(label).cast("double").alias("label"), F.xxhash64(key).alias("place"))
+        .orderBy("place", "id", "label")
         .limit(max_texts)
     )
+    texts = documents.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(sample), "id").select("place", "text", "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, labels = [], []
-        for batch in batches:
-            doc, bucket, value = hashed_ngrams(batch.column("text"))
-            key, back = np.unique(doc << BITS | bucket, return_inverse=True)
-            value = np.bincount(back, value, minlength=len(key))
-            cuts = np.searchsorted(key >> BITS, np.arange(batch.num_rows + 1))
+        features, known = [], []
+        for piece in (piece for batch in batches for piece in pieces(batch, "text")):
+            doc, bucket, value = hashed_ngrams(piece.column("text"))
+            found, back = np.unique(doc << BITS | bucket, return_inverse=True)
+            value = np.bincount(back, value, minlength=len(found)).astype(np.float32)
+            cuts = np.searchsorted(found >> BITS, np.arange(piece.num_rows + 1))
+            found = (found & ((1 << BITS) - 1)).astype(np.int32)
             for a, b in zip(cuts, cuts[1:]):
-                rows.append((np.append(key[a:b] & ((1 << BITS) - 1), 1 << BITS), np.append(value[a:b], 1.0)))
-            labels.append(batch.column("label").to_numpy())
-        weights = fit_ftrl(rows, np.concatenate(labels)) if labels else np.zeros((1 << BITS) + 1)
+                features.append((np.append(found[a:b], np.int32(1 << BITS)), np.append(value[a:b], np.float32(1))))
+            known.append(piece.column("label").to_numpy())
+        weights = fit_ftrl(features, np.concatenate(known)) if known else np.zeros((1 << BITS) + 1)
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()])], names=["weights"])
 
-    return np.frombuffer(sample.coalesce(1).mapInArrow(run, "weights binary").first().weights, np.float32)
+    together = rows.repartition(1).sortWithinPartitions("place", "text", "label")
+    fitted = together.mapInArrow(run, "weights binary").first()
+    return np.frombuffer(fitted.weights, np.float32) if fitted else np.zeros((1 << BITS) + 1, np.float32)
 
 
 def score_quality(

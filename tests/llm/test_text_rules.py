@@ -115,11 +115,12 @@ def test_quality_scores_hold_on_unseen_texts(spark, texts):
         return k, " ".join(w + "***" * (k % 2) for w in words), 1 - k % 2
 
     fields = "doc_id long, text string, quality int"
-    weights = train_quality(spark.createDataFrame([row(k) for k in range(200)], fields), "text", "quality", ["doc_id"])
+    known = spark.createDataFrame([row(k) for k in range(200)], fields)
+    weights = train_quality(known, known, "doc_id", "text", "quality")
     unseen = score_quality(spark.createDataFrame([row(k) for k in range(200, 300)], fields), weights).collect()
     assert all(r.predicted == r.quality for r in unseen)
     assert all(0 <= r.score <= 1 for r in score_quality(texts, weights).collect())
-    empty = train_quality(spark.createDataFrame([], fields), "text", "quality", ["doc_id"])
+    empty = train_quality(known, known.limit(0), "doc_id", "text", "quality")
     assert {r.score for r in score_quality(texts, empty).collect()} == {0.5}
 
 
