@@ -55,7 +55,14 @@ def test_dbscan_matches_brute_force(spark, seed):
             assert cluster == -1
 
 
-def test_dbscan_job_runs(spark, sf_tiny):
-    rows = seg_jobs.segment_dbscan(spark, sf_tiny)
-    assert rows.count() > 0
-    assert set(rows.columns) == {"click_id", "cluster", "is_core"}
+def test_dbscan_job_matches_brute_force(spark, sf_tiny):
+    rows, _ = seg_jobs.segment_rows(spark, sf_tiny)
+    pdf = rows.select("click_id", *seg_jobs.Z).toPandas()
+    core, label, near = brute_force(pdf[seg_jobs.Z].to_numpy(float), 0.5, 5)
+    out = seg_jobs.segment_dbscan(spark, sf_tiny)
+    assert out.columns == ["click_id", "cluster", "is_core"]
+    got = out.toPandas().set_index("click_id").loc[pdf["click_id"]]
+    assert (got["is_core"].to_numpy() == core).all()
+    assert ((got["cluster"].to_numpy() == -1) == ~near[:, core].any(1)).all()
+    pairs = set(zip(label[core], got["cluster"].to_numpy()[core]))
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})

@@ -7,6 +7,7 @@ import pytest
 
 from clickscope.operators import clusters, evaluation
 from clickscope.plans import evaluation as jobs
+from clickscope.schema import SEGMENT_FEATURES
 from tests.helpers import assert_matches_sql, run_sql
 
 EXACT = [
@@ -94,10 +95,30 @@ def test_silhouette_matches_brute_force(spark):
     assert got[-1] == pytest.approx(s.mean(), abs=1e-9)
 
 
-def test_stand_in_silhouette_within_tolerance(spark, sf_tiny):
-    got = {r.cluster: r.silhouette for r in jobs.cluster_silhouette(spark, sf_tiny).collect()}
-    assert set(got) == {-1, 0, 1, 2, 3}
-    assert all(-1 <= v <= 1 for v in got.values())
+def test_silhouette_of_cells_is_close_to_all_pairs(spark, sf_small):
+    scaled = jobs._scaled_stand_in(spark, sf_small)
+    pdf = scaled.select("cluster", *SEGMENT_FEATURES).toPandas()
+    labels, x = pdf["cluster"].to_numpy(), pdf[SEGMENT_FEATURES].to_numpy(float)
+    points, where, w = np.unique(np.column_stack([labels, x]), axis=0, return_inverse=True, return_counts=True)
+    own, at = points[:, 0].astype(int), points[:, 1:]
+    size = np.bincount(labels)
+    member = (own[:, None] == np.arange(len(size))) * w[:, None]
+    s = np.zeros(len(at))
+    for i in range(0, len(at), 500):
+        part = slice(i, i + 500)
+        d = np.sqrt(sum((at[part, None, f] - at[None, :, f]) ** 2 for f in range(at.shape[1])))
+        total = d @ member
+        mine = np.arange(len(total)), own[part]
+        a = total[mine] / (size[own[part]] - 1)
+        mean = total / size
+        mean[mine] = np.inf
+        b = mean.min(1)
+        s[part] = (b - a) / np.maximum(a, b)
+    got = {r.cluster: r.silhouette for r in clusters.silhouette(scaled, SEGMENT_FEATURES, max_cells=4_000).collect()}
+    assert set(got) == {-1, *range(len(size))}
+    for c in range(len(size)):
+        assert got[c] == pytest.approx((s * w)[own == c].sum() / size[c], abs=0.003)
+    assert got[-1] == pytest.approx((s * w).sum() / w.sum(), abs=0.003)
 
 
 def test_scaled_features_have_unit_deviation(spark, sf_tiny):
