@@ -42,6 +42,19 @@ def scaled_split(split: DataFrame, features: list[str], target: str) -> tuple[Da
     return scaled.where(~F.col("is_test")), scaled.where(F.col("is_test")), stats
 
 
+def rank_by_importance(data: DataFrame, names: list[str], trees: int = 200, seed: int = 65) -> list[tuple[str, float]]:
+    """(name, share of the total split gain) of each slot of ``features``, most important first.
+
+    ``data`` holds ``features`` and ``label`` of training rows; ties order by name.
+    """
+    rows = right_sized(data).cache()
+    gains = GBTRegressor(maxIter=trees, seed=seed).fit(rows).featureImportances.toArray()
+    rows.unpersist()
+    total = gains.sum()
+    shares = gains / total if total > 0 else [1.0 / len(names)] * len(names)
+    return sorted(((n, float(s)) for n, s in zip(names, shares)), key=lambda pair: (-pair[1], pair[0]))
+
+
 def boosted_space(budget: str = "full") -> tuple[dict, int]:
     """(search space, settings sampled) of a budget.
 

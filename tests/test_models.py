@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from clickscope.models import linear, segmentation
+from clickscope.models import linear, regression, segmentation
 from clickscope.operators import sampling
 from clickscope.plans import classification as class_jobs
 from clickscope.plans import regression as reg_jobs
@@ -104,6 +105,27 @@ def test_scoring_without_a_saved_model_fails(spark, tmp_path):
         class_jobs.score_uploaded_clicks(spark, str(tmp_path))
 
 
+def test_fallback_is_chosen_per_upload(spark):
+    codes, numbers = class_jobs.PREPROCESS_CODES, class_jobs.PREPROCESS_NUMERIC
+    schema = "upload_id long, header array<string>, " + ", ".join(f"{c} double" for c in numbers)
+    rows = spark.createDataFrame([
+        (1, codes, 2.0, 10.0, 1.0, 0.0), (1, codes, 4.0, None, 1.0, 0.0),
+        (2, codes[1:], 1.0, 1.0, 1.0, 0.0), (2, codes[1:], 1.0, 1.0, 1.0, 1.0),
+        (3, codes, 1.0, None, 1.0, 0.0),
+    ], schema)
+    out = class_jobs.with_model_inputs(rows).collect()
+    assert {(r.upload_id, r._use_saved) for r in out} == {(1, True), (2, False), (3, False)}
+    assert [r._in_avg_price for r in out if r.upload_id == 1] == [10.0, 10.0]
+
+
+def test_planted_feature_ranks_first(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 3))
+    data = spark.createDataFrame([(Vectors.dense(p), float(p[1] > 0)) for p in x], ["features", "label"])
+    ranked = regression.rank_by_importance(data, ["a", "planted", "b"], trees=5)
+    assert ranked[0][0] == "planted" and sum(share for _, share in ranked) == pytest.approx(1.0)
+
+
 def test_latest_saved_model_is_found(spark, tmp_path):
     root = reg_jobs._best_model_root(spark, str(tmp_path), "best_regressor")
     for stamp, run in ((2, "new"), (1, "old")):
