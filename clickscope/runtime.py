@@ -16,13 +16,16 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins from runtime sizes
 # (so a broadcast only happens when the measured side is small) and splits
-# skewed shuffle partitions such as the crawler session.
+# skewed shuffle partitions such as the crawler session.  RocksDB keeps the
+# clicks that a stream has seen on disk instead of in memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
