@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickscope.functions import calendar
 from clickscope.operators.quantiles import exact_quantiles
 from clickscope.sources import codes
+from clickscope.sources.click_log import clicks_from_log
 
 
 def _rows_from_one(row: DataFrame, structs: list) -> DataFrame:
@@ -37,73 +38,34 @@ def table_shape(raw: DataFrame) -> DataFrame:
     return _rows_from_one(counted, structs)
 
 
-def preview(clicks: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` clicks with the smallest click_id (a top-k, not a full sort)."""
-    return clicks.orderBy("click_id").limit(n)
-
-
-# Distinct values up to which Spark's exact percentile buffer stays small.
-PERCENTILE_BUFFER_LIMIT = 200_000
+def preview(raw: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` clicks with the smallest click_id; only their deliveries are compared."""
+    ids = raw.select(F.col("click_id").alias("_id")).distinct().orderBy("_id").limit(n)
+    shown = raw.join(F.broadcast(ids), F.col("click_id").eqNullSafe(F.col("_id")), "left_semi")
+    return clicks_from_log(shown).orderBy("click_id")
 
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max per column.
 
-    One cheap pass estimates each column's distinct values.  Columns with at
-    most ``PERCENTILE_BUFFER_LIMIT`` of them get their exact quartiles from
-    Spark's ``percentile`` in the main aggregation pass (its buffer holds one
-    counter per distinct value, so it stays small); larger columns get exact
-    quartiles by bounded selection
-    (:func:`~clickscope.operators.quantiles.exact_quantiles`), so no task
-    ever holds all distinct values of a column.
+    Quartiles are exact, and no task holds all distinct values of a column
+    (see :func:`~clickscope.operators.quantiles.exact_quantiles`).
     """
-    estimate = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in columns]).first()
-    small = [c for c in columns if (estimate[c] or 0) <= PERCENTILE_BUFFER_LIMIT]
-    aggs = []
+    aggs, structs = [], []
+    measures = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
     for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"{c}__n"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-        if c in small:
-            aggs.append(F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"))
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__n").alias("count"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__std").alias("std"),
-            F.col(f"{c}__min").alias("min"),
-            *(
-                [F.col(f"{c}__q")[i].alias(name) for i, name in enumerate(["q25", "median", "q75"])]
-                if c in small
-                else [F.lit(None).cast("double").alias(name) for name in ["q25", "median", "q75"]]
-            ),
-            F.col(f"{c}__max").alias("max"),
-        )
-        for c in columns
-    ]
+        aggs += [measure(F.col(c).cast("double")).alias(f"{c}__{name}") for name, measure in measures.items()]
+        structs.append(F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{name}").alias(name) for name in measures]))
     basics = _rows_from_one(df.agg(*aggs), structs)
-    large = [c for c in columns if c not in small]
-    if not large:
-        return basics
     long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("v")) for c in large]))
-    )
-    q = exact_quantiles(long, [0.25, 0.5, 0.75]).groupBy(F.col("key").alias("column_name")).agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("_q25"),
-        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("_median"),
-        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("_q75"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("v")) for c in columns]))
     )
-    return basics.join(q, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min",
-        F.coalesce("q25", "_q25").alias("q25"), F.coalesce("median", "_median").alias("median"),
-        F.coalesce("q75", "_q75").alias("q75"), "max",
+    names = {"q25": 0.25, "median": 0.5, "q75": 0.75}
+    quartiles = exact_quantiles(long, list(names.values())).groupBy(F.col("key").alias("column_name")).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for name, p in names.items()]
     )
+    return basics.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", *names, "max")
 
 
 def label_counts(clicks: DataFrame, code_labels: DataFrame, column: str, dimension: str, out: str) -> DataFrame:

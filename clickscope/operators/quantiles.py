@@ -4,11 +4,12 @@ Spark's exact ``percentile`` keeps one counter per distinct value in a single
 aggregation buffer, which does not fit for high-cardinality columns on large
 tables.  Here an exact quantile is found by selection in bounded steps:
 
-1. approximate cut points split each column's values into ranges;
-2. counting the values per range (a small table) locates the range that
+1. values are counted per distinct value, and approximate cut points split
+   these into ranges;
+2. adding up the counts per range (a small table) locates the range that
    holds each needed order statistic and its rank inside that range;
-3. only those ranges are resolved: their values are counted per distinct
-   value, and a running sum over that (range-sized) table finds the value.
+3. only those ranges are resolved: a running sum over their distinct values
+   finds the value.
 
 The quantile at p is interpolated between the order statistics at
 floor((n - 1) p) and ceil((n - 1) p), as in ``percentile``.
@@ -30,15 +31,15 @@ def exact_quantiles(values: DataFrame, probs: list[float], ranges: int = 128) ->
     """(key, p, value) for a long table of (key, v); NULL values ignored.
 
     ``ranges`` value ranges per key bound the work of the final step to
-    about 1 / ``ranges`` of a key's values.  The values are read by several
+    about 1 / ``ranges`` of a key's distinct values.  These are read by several
     passes, so they are checkpointed once first.
     """
     spark = values.sparkSession
     work_root(spark)
-    values = values.where(F.col("v").isNotNull()).checkpoint(eager=True)
+    values = values.where(F.col("v").isNotNull()).groupBy("key", "v").agg(F.count("*").alias("n")).checkpoint(eager=True)
     cut_probs = [i / ranges for i in range(1, ranges)]
     stats = values.groupBy("key").agg(
-        F.count("v").alias("n"), F.percentile_approx("v", cut_probs, 10 * ranges).alias("cuts")
+        F.sum("n").alias("n"), F.percentile_approx("v", cut_probs, 10 * ranges).alias("cuts")
     )
     info = {r["key"]: (r["n"], sorted(set(r["cuts"] or []))) for r in stats.collect()}
     if not info:
@@ -50,10 +51,10 @@ def exact_quantiles(values: DataFrame, probs: list[float], ranges: int = 128) ->
         parts.append(
             Bucketizer(splits=splits, inputCol="v", outputCol="_r")
             .transform(values.where(F.col("key") == key))
-            .select("key", "v", F.col("_r").cast("int").alias("r"))
+            .select("key", "v", "n", F.col("_r").cast("int").alias("r"))
         )
     ranged = reduce(DataFrame.unionByName, parts)
-    counts = ranged.groupBy("key", "r").count().collect()
+    counts = ranged.groupBy("key", "r").agg(F.sum("n").alias("count")).collect()
     per_key: dict = {}
     for row in counts:
         per_key.setdefault(row["key"], []).append((row["r"], row["count"]))
@@ -70,13 +71,9 @@ def exact_quantiles(values: DataFrame, probs: list[float], ranges: int = 128) ->
                     seen += c
     targets = spark.createDataFrame(wanted, "key string, p double, rank long, r int, inner long")
     needed = targets.select("key", "r").distinct()
-    distinct = (
-        ranged.join(F.broadcast(needed), ["key", "r"])
-        .groupBy("key", "r", "v")
-        .count()
-    )
+    distinct = ranged.join(F.broadcast(needed), ["key", "r"])
     upto = Window.partitionBy("key", "r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    located = distinct.withColumn("hi", F.sum("count").over(upto)).withColumn("lo", F.col("hi") - F.col("count"))
+    located = distinct.withColumn("hi", F.sum("n").over(upto)).withColumn("lo", F.col("hi") - F.col("n"))
     order_stats = targets.join(located, ["key", "r"]).where(
         (F.col("inner") >= F.col("lo")) & (F.col("inner") < F.col("hi"))
     ).select("key", "p", "rank", "v")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from clickscope.operators import clusters, evaluation
 from clickscope.operators import features as feat
-from clickscope.plans.features import cleaned_table
+from clickscope.plans.features import cleaned_table, written_clicks, written_sessions
 from clickscope.plans.shared_sql import CLEANED_CTE, CLICKS_CTE, SESSIONS_CTE, with_ctes
+from clickscope.runtime import new_run_dir
 from clickscope.schema import CLEANED_NUMERIC, SEGMENT_FEATURES
 from clickscope.sources.click_log import load_clicks
 
@@ -186,22 +187,18 @@ FROM reg
 
 def compare_regressors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard of the three stand-in regressors by R²."""
-    clicks = load_clicks(spark, tables_dir)
-    rows = feat.cleaned_clicks(clicks).where(
-        F.col("price").isNotNull() & F.col("avg_price").isNotNull()
-    ).withColumn("label", F.col("avg_price"))
-    median = feat.median_price(clicks).select("median_price")
-    cat_mean = rows.groupBy("page1_main_category").agg(F.avg("label").alias("cat_mean"))
-    by_cat = rows.join(cat_mean, rows["page1_main_category"].eqNullSafe(cat_mean["page1_main_category"]))
-    scored = (
-        rows.select(F.lit("click_price").alias("model"), "label", F.col("price").alias("prediction"))
-        .unionByName(
-            rows.crossJoin(F.broadcast(median)).select(
-                F.lit("median_price").alias("model"), "label", F.col("median_price").alias("prediction")
-            )
-        )
-        .unionByName(by_cat.select(F.lit("category_mean").alias("model"), "label", F.col("cat_mean").alias("prediction")))
-    )
+    out = new_run_dir(spark, "regressor_scores")
+    clicks = written_clicks(spark, tables_dir, out)
+    feat.cleaned_clicks(clicks, written_sessions(clicks, out)).where("price IS NOT NULL AND avg_price IS NOT NULL").select(
+        F.col("avg_price").alias("label"), "price", F.col("page1_main_category").alias("category")
+    ).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    # a handful of main categories
+    means = F.broadcast(rows.groupBy(F.col("category").alias("_of")).agg(F.avg("label").alias("category_mean")))
+    median = F.broadcast(feat.median_price(clicks).select("median_price"))
+    predictions = {"click_price": "price", "median_price": "median_price", "category_mean": "category_mean"}
+    models = F.array(*[F.struct(F.lit(m).alias("model"), F.col(c).alias("prediction")) for m, c in predictions.items()])
+    scored = rows.join(means, F.col("category").eqNullSafe(F.col("_of"))).crossJoin(median).select("label", F.inline(models))
     return evaluation.regression_leaderboard(scored)
 
 

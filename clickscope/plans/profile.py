@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from clickscope.operators import correlation, distributions, profile
 from clickscope.operators.sessions import session_metrics
-from clickscope.plans.features import cleaned_table
+from clickscope.plans.features import cleaned_table, written_clicks
 from clickscope.plans.shared_sql import CLEANED_CTE, CLICKS_CTE, SESSIONS_CTE, with_ctes
+from clickscope.runtime import new_run_dir
 from clickscope.schema import CLEANED_COLUMNS, CLEANED_NUMERIC, CLICK_NUMERIC
 from clickscope.sources.click_log import load_clicks, read_click_log
 from clickscope.sources.tables import read_code_labels
@@ -35,7 +36,7 @@ WHERE table_name = 'shop_click_log'
 
 def preview_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five clicks with the smallest click_id."""
-    return profile.preview(load_clicks(spark, tables_dir))
+    return profile.preview(read_click_log(spark, tables_dir))
 
 
 PREVIEW_CLICKS_SQL = with_ctes(CLICKS_CTE) + "SELECT * FROM clicks ORDER BY click_id LIMIT 5"
@@ -43,7 +44,8 @@ PREVIEW_CLICKS_SQL = with_ctes(CLICKS_CTE) + "SELECT * FROM clicks ORDER BY clic
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """count, mean, std, min, quartiles and max of the numeric click columns."""
-    return profile.describe_numeric(load_clicks(spark, tables_dir), CLICK_NUMERIC)
+    clicks = written_clicks(spark, tables_dir, new_run_dir(spark, "numeric_summary"))
+    return profile.describe_numeric(clicks, CLICK_NUMERIC)
 
 
 DESCRIBE_NUMERIC_SQL = with_ctes(CLICKS_CTE) + "\nUNION ALL\n".join(

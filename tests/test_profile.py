@@ -98,10 +98,3 @@ def test_exact_quantiles_match_numpy(spark):
     for key, data in [("a", a), ("b", b)]:
         for p in [0.1, 0.25, 0.5, 0.9]:
             assert got[(key, p)] == pytest.approx(float(np.quantile(data, p)), rel=1e-12)
-
-
-def test_describe_uses_selection_for_wide_columns(spark, odd_dir, monkeypatch):
-    from clickscope.operators import profile as ops
-
-    monkeypatch.setattr(ops, "PERCENTILE_BUFFER_LIMIT", 10)
-    assert_matches_sql(jobs.describe_numeric(spark, odd_dir), odd_dir, jobs.DESCRIBE_NUMERIC_SQL)
