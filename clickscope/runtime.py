@@ -90,6 +90,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """Changes whenever a table's files are replaced or added to; for results kept within a process."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return tables_dir, fs.getFileStatus(hpath).getModificationTime(), summary.getFileCount(), summary.getLength()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm

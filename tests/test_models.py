@@ -17,7 +17,7 @@ from clickscope.plans import classification as class_jobs
 from clickscope.plans import regression as reg_jobs
 from clickscope.plans import segmentation as seg_jobs
 from clickscope.plans.features import cleaned_table
-from clickscope.runtime import write_text_file
+from clickscope.runtime import table_version, write_text_file
 from clickscope.schema import REGRESSION_FEATURES
 
 
@@ -98,6 +98,27 @@ def test_spending_predictions_are_prices(spark, sf_tiny):
     assert points == total.rows
 
 
+def test_spending_job_exports_the_table_and_needs_three_features(spark, sf_tiny, tmp_path, monkeypatch):
+    out = reg_jobs.run_spending_job(spark, sf_tiny)
+    rows = spark.read.option("header", True).csv(f"{out}/export_table")
+    assert {"click_id", "avg_price", "predicted_spending"} <= set(rows.columns)
+    assert rows.count() == spark.read.option("header", True).csv(f"{out}/export").count() > 0
+    with pytest.raises(reg_jobs.ExportError):
+        reg_jobs.export_predictions(rows.select("click_id"), str(tmp_path / "nothing"))
+    monkeypatch.setattr(reg_jobs, "SPENDING_FEATURES", ["avg_price", "total_clicks", "missing"])
+    with pytest.raises(reg_jobs.TooFewFeatures):
+        reg_jobs.run_spending_job(spark, sf_tiny)
+
+
+def test_new_files_change_a_table_version(spark, tmp_path):
+    path = str(tmp_path / "clicks.parquet")
+    spark.range(3).write.parquet(path)
+    before = table_version(spark, str(tmp_path), "clicks")
+    assert before == table_version(spark, str(tmp_path), "clicks")
+    spark.range(3).write.mode("append").parquet(path)
+    assert before != table_version(spark, str(tmp_path), "clicks")
+
+
 def test_scoring_without_a_saved_model_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         reg_jobs.score_new_clicks_spending(spark, str(tmp_path))
