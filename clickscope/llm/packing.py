@@ -10,6 +10,8 @@ cuts of its own documents, and remainders carry over tasks as well as windows.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -30,12 +32,18 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END = 0
 
 
-def load_encoding(content: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file's content: a base64 token and its id on each line."""
+def added_tokens(rank_file: str) -> dict[str, int]:
+    """Tokens that the vocabulary adds to its byte merges, from the JSON file of the same name beside the rank file."""
+    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def load_encoding(content: bytes, added: dict[str, int]) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content (a base64 token and its id on each line) and of added tokens."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    if len(ranks) > 1 << 16:
+    if max([*ranks.values(), *added.values()], default=0) >= 1 << 16:
         raise ValueError("ids must fit in 16 bits")
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenize(df: DataFrame, id_: str, text: str, queue: str, rank_file: str) -> DataFrame:
@@ -45,13 +53,14 @@ def tokenize(df: DataFrame, id_: str, text: str, queue: str, rank_file: str) ->
     schema = schema.add("ids", "binary").add("doc_tokens", "long").add("_task", "long").add("queue_start", "long")
     with open(rank_file, "rb") as file:  # about a megabyte, whatever the size of the table
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
+    added = added_tokens(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(ranks.value).encode_ordinary
+        encoding = load_encoding(ranks.value, added)
         totals, task = RunningTotals(), TaskContext.get().partitionId()
         for batch in batches:
             for piece in pieces(batch, "text"):
-                ids = [np.array([*encode(t), END], np.uint16) for t in piece.column("text").to_pylist()]
+                ids = [np.array([*encoding.encode(t, allowed_special="all"), END], np.uint16) for t in piece.column("text").to_pylist()]
                 size = np.fromiter(map(len, ids), np.int64, len(ids))
                 starts = totals.starts(piece.column("queue"), size)
                 yield pa.RecordBatch.from_arrays(
@@ -145,7 +154,8 @@ def pack_documents(
     and ``doc_tokens`` (in the document), ``ids_crc32``, ``sequence_id`` and
     ``offset``.  ``weights`` are the target token shares of the sources, by
     default their shares of all tokens; a source without a weight comes last.
-    Null texts count as empty and give their end token.  Null sources form one
+    Null texts count as empty and give their end token.  An added token of the
+    vocabulary that a text spells out gets its own id.  Null sources form one
     queue.  The number of sources must fit in the driver.
     """
     tokens = tokenize(df, id_, text, source, rank_file)

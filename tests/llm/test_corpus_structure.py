@@ -34,6 +34,7 @@ def documents(spark):
     texts = [None, "", "one two", "One  TWO", *(" ".join(words(int(n))) for n in RNG.integers(1, 300, 40))]
     texts += [" ".join(words(int(n)) + passage + words(20)) for n in RNG.integers(0, 90, 12)]
     texts += [texts[10]] * 15 + [" ".join(words(20_000))]
+    texts += ["one page  <|endoftext|> \n<|endoftext|><|endoftext|>next <|endoftext"]
     rows = [(k, t, ["a", "b", None][min(k % 7, 2)], "clash") for k, t in enumerate(texts)]
     return spark.createDataFrame(rows, FIELDS).repartition(5, "doc_id").cache()
 
