@@ -8,6 +8,7 @@ mixture, every source is then less than one block away from its target.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,67 +18,103 @@ from pyspark.sql import functions as F
 
 from .queues import queue_starts
 
-CYCLE = 1000
 
+class FairOrder:
+    """Earliest-deadline-first order of blocks, known at any slot without the slots before it.
 
-def cycle_shares(weights: np.ndarray, cycle: int = CYCLE) -> np.ndarray:
-    """Whole numbers near the weights that add up to about ``cycle``, at least 1 for each positive weight."""
-    shares = np.rint(weights / weights.sum() * max(cycle, len(weights))).astype(np.int64)
-    return np.where(weights > 0, np.maximum(shares, 1), 0)
-
+    Weights are whole numbers out of ``scale``, which is as large as ``horizon``
+    slots allow in 64 bits, so rounding adds up to nothing that counts.
+    """
 
-def earliest_deadline_first(shares: np.ndarray) -> np.ndarray:
-    """The source of each slot of one cycle, in which source ``k`` has ``shares[k]`` blocks."""
-    cycle = int(shares.sum())
-    live = np.flatnonzero(shares)
-    share, done = shares[live], np.zeros(len(live), np.int64)
-    out = np.empty(cycle, np.int64)
-    for slot in range(cycle):
-        released = (done * cycle // share <= slot) & (done < share)
-        deadline = np.where(released, -(-(done + 1) * cycle // share), cycle + 1)
-        k = int(deadline.argmin())
-        out[slot] = live[k]
-        done[k] += 1
-    return out
+    def __init__(self, weights: np.ndarray, horizon: int):
+        self.horizon, self.scale = horizon, (1 << 62) // (horizon + 1)
+        shares = np.floor(weights / weights.sum() * self.scale).astype(np.int64)
+        self.shares = np.where(weights > 0, np.maximum(shares, 1), 0)
+        self.shares[weights.argmax()] += self.scale - int(self.shares.sum())
+
+    def window(self, source: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Release time and deadline of blocks."""
+        return block * self.scale // self.shares[source], -(-(block + 1) * self.scale // self.shares[source])
+
+    def given(self, time: int) -> np.ndarray:
+        """Blocks that each source has given in the first ``time`` slots.
+
+        All blocks due by then are among them.  Of the blocks released but not
+        yet due, one for each source, those of earliest deadline are, as long as
+        every stretch of slots up to ``time`` has room for what is released in it.
+        """
+        out, rest = np.divmod(self.shares * time, self.scale)
+        room = time - int(out.sum())
+        if not room:
+            return out
+        early = np.flatnonzero(rest)
+        release, deadline = self.window(early, out[early])
+        # Stretches that begin before the second release always have room enough.
+        begin = int(np.sort(release)[1])
+        first = -(-self.shares * begin // self.scale)
+        count = np.maximum(out - first, 0)
+        source = np.repeat(np.arange(len(out)), count)
+        block = np.arange(len(source)) + np.repeat(first - np.cumsum(count) + count, count)
+        due = np.bincount(self.window(source, block)[0] - begin, minlength=time - begin)
+        free = np.arange(time - begin, 0, -1) - np.cumsum(due[::-1])[::-1]
+        for k in np.argsort(deadline, kind="stable"):
+            stretches = free[: max(int(release[k]) - begin + 1, 0)]
+            if room and (stretches > 0).all():
+                stretches -= 1
+                room -= 1
+                out[early[k]] += 1
+        return out
+
+    def first_end(self, blocks: np.ndarray) -> int:
+        """The number of slots after which the first source has given all its blocks."""
+        used = self.shares > 0
+        low, high = 1, self.horizon
+        while low < high:
+            middle = (low + high) // 2
+            low, high = (low, middle) if (self.given(middle) >= blocks)[used].any() else (middle + 1, high)
+        return low
 
 
 class Schedule:
-    """Slots of all blocks of all sources, in closed form.
+    """Slots of all blocks of all sources, each found by itself.
 
-    The schedule repeats after a cycle.  When a source has no blocks left, the
-    others go on with their weights, so there are at most as many phases as
-    sources, and nothing here grows with the number of blocks.
+    When a source has no blocks left, the others go on with their weights, so
+    there are at most as many phases as sources, and nothing kept here grows
+    with the number of blocks.
     """
 
     def __init__(self, blocks: np.ndarray, weights: np.ndarray):
         done, time = np.zeros(len(blocks), np.int64), 0
-        self.phases: list[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]] = []
+        self.phases: list[tuple[int, np.ndarray, FairOrder]] = []
         while (left := blocks - done).any():
             active = np.where(left > 0, weights, 0.0)
-            shares = cycle_shares(active if active.sum() > 0 else (left > 0).astype(float))
-            order = earliest_deadline_first(shares)
-            slots = [np.flatnonzero(order == k) for k in range(len(blocks))]
-            length = min(
-                int((left[k] - 1) // shares[k] * len(order) + slots[k][(left[k] - 1) % shares[k]]) + 1
-                for k in np.flatnonzero(shares)
-            )
-            self.phases.append((time, done, shares, slots))
-            inside = np.bincount(order[: length % len(order)], minlength=len(blocks))
-            done, time = done + length // len(order) * shares + inside, time + length
+            order = FairOrder(active if active.sum() > 0 else (left > 0).astype(float), int(left.sum()))
+            length = order.first_end(left)
+            self.phases.append((time, done, order))
+            done, time = done + order.given(length), time + length
 
     def slots(self, source: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Slot, release time and deadline of each given block."""
+        pairs, inverse = np.unique(np.stack([source, block]), axis=1, return_inverse=True)
+        source, block = pairs
+        phase = np.zeros(len(block), np.int64)
+        for p, (_, done, _) in enumerate(self.phases):
+            phase[block >= done[source]] = p
         slot, release, deadline = (np.zeros(len(block), np.int64) for _ in range(3))
-        for time, done, shares, slots in self.phases:
-            cycle = int(shares.sum())
-            for k in np.unique(source):
-                at = np.flatnonzero((source == k) & (block >= done[k])) if shares[k] else []
-                if len(at):
-                    own = block[at] - done[k]
-                    slot[at] = time + own // shares[k] * cycle + slots[k][own % shares[k]]
-                    release[at] = time + own * cycle // shares[k]
-                    deadline[at] = time - (-(own + 1) * cycle // shares[k])
-        return slot, release, deadline
+        for p in np.unique(phase):
+            time, done, order = self.phases[p]
+            given = functools.cache(order.given)
+            at = np.flatnonzero(phase == p)
+            own = block[at] - done[source[at]]
+            begin, end = order.window(source[at], own)
+            release[at], deadline[at] = time + begin, time + end
+            for i, k, b, low, high in zip(*(x.tolist() for x in (at, source[at], own, begin, np.minimum(end, order.horizon) - 1))):
+                while low < high:
+                    middle = (low + high) // 2
+                    low, high = (low, middle) if given(middle + 1)[k] > b else (middle + 1, high)
+                slot[i] = time + low
+        inverse = inverse.ravel()
+        return slot[inverse], release[inverse], deadline[inverse]
 
 
 def mix_sources(

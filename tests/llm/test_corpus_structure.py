@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from clickscope.llm.components import connected_components
 from clickscope.llm.jobs import rank_file
-from clickscope.llm.mixing import mix_sources
+from clickscope.llm.mixing import Schedule, mix_sources
 from clickscope.llm.neighbours import hilbert_index, nearest_neighbours
 from clickscope.llm.packing import pack_documents
 from clickscope.llm.passages import shared_passages
@@ -128,6 +128,18 @@ def test_mixture_stays_within_a_block_of_its_weights(documents):
     assert min(r.slot for r in rows if r.source is None) > max(r.slot for r in rows if r.source)
 
 
+def test_uneven_weights_hold_over_many_blocks():
+    weights = np.sqrt([34, 21, 19, 15, 11, 1e-5])
+    weights /= weights.sum()
+    blocks = np.ceil(weights * 20_000).astype(np.int64)
+    source = np.repeat(np.arange(6), blocks)
+    block = np.arange(len(source)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    slot, release, deadline = Schedule(blocks, weights).slots(source, block)
+    assert sorted(slot) == list(range(len(slot))) and ((release <= slot) & (slot < deadline)).all()
+    given = np.cumsum(source[np.argsort(slot)][:19_990, None] == np.arange(6), axis=0)
+    assert (np.abs(given - weights * np.arange(1, 19_991)[:, None]) < 1).all()
+
+
 def test_shards_take_rows_only_into_a_new_one(documents):
     keys = RNG.integers(0, 1 << 63, 20_000)
     for n in (1, 2, 8, 30):
