@@ -28,9 +28,11 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-copies; documents without an id stay."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(saved(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-copies: that of smallest id, or the first row if ids repeat or are null."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("key")
+    copies = near_duplicates(rows.select(key, "text"), "key").where("key._row != component_id._row").select("key._row")
+    return rows.join(saved(copies, "copies"), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

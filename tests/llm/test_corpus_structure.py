@@ -182,3 +182,13 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
         docs = spark.read.parquet(f"{tmp_path}/{k}")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert {r.doc_id: r.text for r in docs.collect()} == dict(enumerate(clean))
+
+
+def test_one_document_of_each_group_of_copies_stays(spark, tmp_path):
+    from corpus_pipeline import drop_near_copies
+
+    one, two, three, four = (" ".join(words(80)) for _ in range(4))
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, one), (2, one), (2, three), (None, four), (5, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in drop_near_copies(spark, docs, str(tmp_path)).collect()]
+    assert len(kept) == 4 and set(kept) == {(1, one), (None, two), (2, three), (5, four)}
