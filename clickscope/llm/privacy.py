@@ -2,9 +2,9 @@
 
 Strict patterns find what is certainly an e-mail address, an IP address, a
 payment card or a phone number.  Wider generators propose anything that looks
-similar, and boosted trees, fitted to tell the certain spans from other
-proposals by their format and context, add those that score as high as
-certain ones do.
+similar, and boosted trees add those whose format and context are personal.
+They learn this from made-up values of many formats in contexts of the table,
+so they also find what no strict pattern allows, such as local phone numbers.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .personal_examples import made_up_texts
 from .store import saved
 
 KINDS = ("email", "ip", "card", "phone")
@@ -34,6 +35,12 @@ WIDE = {
     "card": r"(?<![0-9])[0-9](?:[ .-]{0,2}[0-9]){11,}+",
     "phone": r"(?<![0-9])[+(]?[0-9](?:[ ().-]{0,3}[0-9]){6,}+",
 }
+# Words before a value that name what it is; the last one counts.
+NAMED = {
+    "phone": r"(?:call|phone|tel|telephone|mobile|cell|fax|ring|dial|whatsapp|sms)",
+    "card": r"(?:card|visa|mastercard|amex)",
+    "other": r"(?:order|invoice|ref|reference|id|serial|part|isbn|ticket|account|item|token|case|#)",
+}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -97,7 +104,7 @@ def _proposed(number: int, text: Column) -> Column:
             m["start"].alias("start"),
             m["end"].alias("end"),
             m["value"].alias("value"),
-            F.substr(text, F.greatest(m["start"] - 11, F.lit(1)), F.least(m["start"], F.lit(12))).alias("before"),
+            F.substr(text, F.greatest(m["start"] - 23, F.lit(1)), F.least(m["start"], F.lit(24))).alias("before"),
             F.substr(text, m["end"] + 1, F.lit(4)).alias("after"),
         ),
     )
@@ -111,7 +118,17 @@ def proposals(text: Column) -> Column:
 def _features(value: Column, before: Column, after: Column, kind: Column) -> list[Column]:
     """Numbers that describe the format of a proposal and what stands around it."""
     count = lambda signs: F.length(F.regexp_replace(value, f"[^{signs}]", ""))
+    digits = _digits(value)
+    groups = F.split(F.regexp_replace(value, "^[^0-9]+", ""), "[^0-9]+")
+    size = lambda k: F.coalesce(F.length(F.get(groups, F.lit(k))), F.lit(0))
+    named = lambda words: before.rlike(rf"(?i)(?<![a-z]){words}(?:[ .:=]+(?:no|number|me|us|at|on|is)?){{0,3}}[ .:=(]*$").cast("int")
     return [
+        *[named(words) for words in NAMED.values()],
+        *[size(k) for k in range(4)],
+        value.startswith("(").cast("int"),
+        value.startswith("0").cast("int"),
+        value.rlike(r"^(?:19|20)[0-9]{2}[-./ ]|[-./ ](?:19|20)[0-9]{2}$").cast("int"),
+        F.when(F.length(digits).between(12, 19), _luhn(digits)).otherwise(False).cast("int"),
         F.length(value),
         count("0-9"),
         count("A-Za-z"),
@@ -131,40 +148,50 @@ def _overlaps(spans: Column, start: Column, end: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > start))
 
 
+def _examples(contexts: list[tuple[str, str]], df: DataFrame, n: int) -> DataFrame:
+    """Proposals in made-up texts, with ``label`` 1 for those that are personal data of their kind."""
+    fields = "number int, text string, kind string, start int, end int"
+    texts = df.sparkSession.createDataFrame(made_up_texts(contexts, n), fields)
+    found = texts.select("*", F.explode(proposals(F.col("text"))).alias("p"))
+    kind = F.get(F.array(*[F.lit(k) for k in KINDS]), F.col("p.kind"))
+    inside = found.where((F.col("p.start") < F.col("end")) & (F.col("p.end") > F.col("start")))
+    return inside.select("number", "p", (kind == F.col("kind")).cast("double").alias("label"))
+
+
+def _thresholds(scored: DataFrame, precision: float) -> dict[int, float]:
+    """By kind, the lowest hundredth of the score from which on a share of ``precision`` is personal."""
+    bins = scored.groupBy("kind", F.floor(F.col("score") * 100).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("good"))
+    sums: dict[int, tuple[int, float]] = {}
+    out: dict[int, float] = {}
+    for row in sorted(bins.collect(), key=lambda r: -r.bin):
+        total, good = sums.get(row.kind, (0, 0.0))
+        sums[row.kind] = total, good = total + row.n, good + row.good
+        if good >= precision * total:
+            out[row.kind] = row.bin / 100
+    return out
+
+
 def _added(rows: DataFrame, precision: float, max_rows: int) -> DataFrame | None:
-    """``row, added``: proposals that score like certain spans and touch none; None if there is nothing to learn."""
+    """``row, added``: proposals that the trees take for personal data and that touch no certain span; None without any."""
     proposed = rows.select("row", "certain", F.explode("proposed").alias("p"))
+    open_ = saved(proposed.where(~_overlaps(F.col("certain"), F.col("p.start"), F.col("p.end"))).select("row", "p"), "privacy")
+    around = open_.select("p.before", "p.after").orderBy(F.xxhash64("row", "p.start", "p.kind"), "p.before", "p.after").limit(1000).collect()
+    if not around:
+        return None
     features = _features(F.col("p.value"), F.col("p.before"), F.col("p.after"), F.col("p.kind"))
     names = [f"f{k}" for k in range(len(features))]
-    examples = saved(
-        proposed.select(
-            "row",
-            F.col("p.kind").alias("kind"),
-            F.col("p.start").alias("start"),
-            F.col("p.end").alias("end"),
-            _overlaps(F.col("certain"), F.col("p.start"), F.col("p.end")).cast("double").alias("label"),
-            *[f.cast("double").alias(n) for f, n in zip(features, names)],
-        ),
-        "privacy",
-    )
-    if examples.select("label").distinct().count() < 2:
-        return None
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-    sample = vectors.orderBy(F.xxhash64("row", "start", "kind"), "row", "start", "kind").limit(max_rows)
-    sample = saved(sample.select("features", "label"), "privacy")
-    if sample.select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(maxIter=12, maxDepth=3, seed=1).fit(sample)
-    scored = model.transform(vectors).withColumn("score", vector_to_array("probability")[1])
-    scored = saved(scored.select("row", "kind", "start", "end", "label", "score"), "privacy")
-    # The lowest hundredth from which on the share of certain spans stays high enough.
-    bins = scored.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("good"))
-    total = good = 0
-    threshold = 2.0
-    for row in sorted(bins.collect(), reverse=True):
-        total, good = total + row.n, good + row.good
-        threshold = row.bin / 100 if good >= precision * total else threshold
-    chosen = scored.where((F.col("label") == 0) & (F.col("score") >= threshold))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+
+    def vectors(df: DataFrame, *kept: str) -> DataFrame:
+        numbers = [f.cast("double").alias(n) for f, n in zip(features, names)]
+        return assembler.transform(df.select(*kept, "p.kind", "p.start", "p.end", *numbers)).drop(*names)
+
+    examples = saved(vectors(_examples([tuple(r) for r in around], rows, max_rows // 2), "number", "label"), "privacy")
+    model = GBTClassifier(maxIter=20, maxDepth=5, seed=1).fit(examples.where("number % 3 > 0"))
+    score = vector_to_array("probability")[1]
+    thresholds = _thresholds(model.transform(examples.where("number % 3 = 0")).withColumn("score", score), precision)
+    least = F.get(F.array(*[F.lit(thresholds.get(k, 2.0)) for k in range(len(KINDS))]), F.col("kind"))
+    chosen = model.transform(vectors(open_, "row")).where(score >= least)
     return chosen.groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).cast(SPAN).alias("added"))
 
 
@@ -175,9 +202,9 @@ def find_personal_data(
 
     ``certain`` has what the strict patterns find, ``spans`` also what the
     trees add; places are code points, the end is exclusive.  Trees are fitted
-    to at most ``max_rows`` proposals, and their threshold is the lowest at
-    which a share of ``precision`` of all selected proposals is certain.  Null
-    and empty texts have no spans.  Without any proposal nothing is added.
+    to made-up values in at most ``max_rows / 2`` texts; the threshold of each kind is
+    the lowest at which a share of ``precision`` of the selected held-out values is
+    personal.  Null and empty texts have no spans.
     """
     kept = [c for c in (df.columns if keep is None else keep) if c not in ("certain", "spans")]
     value = F.coalesce(df[f"`{text}`"], F.lit(""))

@@ -169,3 +169,13 @@ def test_certain_personal_data_matches_patterns(spark):
         assert (row.clean == row.text) == (not row.spans)
     assert "<email>" in found.where("doc_id = 4").first().clean
     assert "Python" not in found._jdf.queryExecution().toString()
+
+
+def test_local_phone_numbers_are_found_and_order_numbers_are_not(spark):
+    # Numbers made up for the test; no strict pattern matches any of them.
+    phones = ["Please call (555) 010-4477 today", "my number (555) 010-2231, evenings", "phone: 555-010-9921 or come by"]
+    others = ["your order 5550104477 was sent", "order number 83920174 is late", "paid on 2021-03-14 in full"]
+    df = spark.createDataFrame(list(enumerate(phones + others)), "doc_id long, text string")
+    found = find_personal_data(df).withColumn("clean", redact(F.col("text"), F.col("spans"))).orderBy("doc_id").collect()
+    assert ["<phone>" in r.clean for r in found] == [True] * 3 + [False] * 3
+    assert [r.clean for r in found[3:]] == others and not any(r.certain for r in found)
