@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..runtime import table_path
 from .langid import identify_languages, labelled_samples
+from .manifest import build_manifest, check_rows, record_digest
 from .mixing import mix_sources
 from .neighbours import nearest_neighbours
 from .packing import pack_documents
@@ -18,6 +19,7 @@ from .quality import score_quality, train_quality
 from .repetition import repetition_rules
 from .sharding import shard_documents
 from .simhash import near_duplicates
+from .whitening import whiten
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +98,25 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = train_quality(documents, labels, "doc_id", "text", "quality")
     rows = documents.select("doc_id", (_fold(4) == 2).alias("held_out"), "text")
     return score_quality(rows, weights, keep=["doc_id", "held_out"])
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 principal components of every embedding, each scaled to variance 1."""
+    return whiten(_read(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+
+
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks every document against the manifest of its table.
+
+    To show that a change is found, documents whose id has an even checksum are
+    checked without the line breaks of their text.
+    """
+    documents = _read(spark, tables_dir, "documents")
+    changed = F.when(_fold(2) == 0, F.replace(F.col("text"), F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    claimed = record_digest([changed if name == "text" else F.col(name) for name in MANIFEST_COLUMNS])
+    rows = documents.withColumn("claimed", claimed)
+    manifest = build_manifest(rows, "source", "doc_id", MANIFEST_COLUMNS, keep=["doc_id", "claimed"])
+    return check_rows(manifest, "claimed", keep=["doc_id"])
