@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import table_path
+from .credentials import KINDS as CREDENTIAL_KINDS
+from .credentials import find_credentials
+from .credentials import span_list as credential_list
 from .langid import identify_languages, labelled_samples
 from .manifest import build_manifest, check_rows, record_digest
 from .mixing import mix_sources
@@ -120,3 +123,11 @@ def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = documents.withColumn("claimed", claimed)
     manifest = build_manifest(rows, "source", "doc_id", MANIFEST_COLUMNS, keep=["doc_id", "claimed"])
     return check_rows(manifest, "claimed", keep=["doc_id"])
+
+
+def leaked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts of what the strict patterns find."""
+    found = find_credentials(_read(spark, tables_dir, "documents"), keep=["doc_id"])
+    counts = [F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in CREDENTIAL_KINDS]
+    digest = F.sha2(credential_list(F.col("certain")).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, credential_list(F.col("spans")).alias("spans"))
