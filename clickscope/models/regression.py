@@ -1,29 +1,30 @@
 """Regression of the session mean price: rows, boosted trees, spending model.
 
 Linear models live in :mod:`clickscope.models.linear`; this module prepares
-their rows and holds the tree ensembles (MLlib ``GBTRegressor``).
+their rows and holds the boosted trees.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.models.tuning import SearchResult, random_search, right_sized, sample_settings, with_folds
+from clickscope.models import trees
+from clickscope.models.tuning import SearchResult, sample_settings, with_folds
 from clickscope.operators import prepare
 
 # Search space of the tuned boosted regressor.
 BOOSTED_GRID = {
-    "maxIter": [100, 200, 300],
-    "stepSize": [0.01, 0.05, 0.1, 0.2],
-    "maxDepth": [3, 5, 7, 10],
-    "subsamplingRate": [0.7, 0.8, 1.0],
-    "minInstancesPerNode": [1, 2, 4],
+    "trees": [100, 200, 300],
+    "rate": [0.01, 0.05, 0.1, 0.2],
+    "depth": [3, 5, 7, 10],
+    "rows": [0.7, 0.8, 1.0],
+    "leaf": [1, 2, 4],
 }
+BOOSTED_SETTINGS = 20
 
 
 def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -42,43 +43,27 @@ def scaled_split(split: DataFrame, features: list[str], target: str) -> tuple[Da
     return scaled.where(~F.col("is_test")), scaled.where(F.col("is_test")), stats
 
 
-def rank_by_importance(data: DataFrame, names: list[str], trees: int = 200, seed: int = 65) -> list[tuple[str, float]]:
+def rank_by_importance(data: DataFrame, names: list[str], n_trees: int = 200, seed: int = 65) -> list[tuple[str, float]]:
     """(name, share of the total split gain) of each slot of ``features``, most important first.
 
     ``data`` holds ``features`` and ``label`` of training rows; ties order by name.
     """
-    rows = right_sized(data).cache()
-    gains = GBTRegressor(maxIter=trees, seed=seed).fit(rows).featureImportances.toArray()
-    rows.unpersist()
-    total = gains.sum()
-    shares = gains / total if total > 0 else [1.0 / len(names)] * len(names)
+    setting = {"trees": n_trees, "depth": 5, "rate": 0.1, "loss": "squared"}
+    shares = trees.refit(data, trees.training_cells(data), setting, seed).importance(len(names))
     return sorted(((n, float(s)) for n, s in zip(names, shares)), key=lambda pair: (-pair[1], pair[0]))
 
 
-def boosted_space(budget: str = "full") -> tuple[dict, int]:
-    """(search space, settings sampled) of a budget.
-
-    ``full`` samples 20 settings from the whole space; ``quick`` samples 2
-    from the space with the smallest tree count and depth only.
-    """
-    if budget == "full":
-        return BOOSTED_GRID, 20
-    quick = dict(BOOSTED_GRID, maxIter=[min(BOOSTED_GRID["maxIter"])], maxDepth=[min(BOOSTED_GRID["maxDepth"])])
-    return quick, 2
-
-
-def boosted_search(train: DataFrame, features: list[str], target: str, budget: str = "full", seed: int = 65,
-                   parallelism: int = 4) -> SearchResult:
+def boosted_search(train: DataFrame, features: list[str], target: str, seed: int = 65) -> SearchResult:
     """Random search of the boosted regressor by 3-fold CV mean squared error."""
-    data = right_sized(VectorAssembler(inputCols=features, outputCol="features").transform(
-        with_folds(train, 3, seed)
-    ).select("features", F.col(target).cast("double").alias("label"), "fold")).cache()
-    gbt = GBTRegressor(lossType="squared", seed=seed, maxBins=64)
-    space, n_settings = boosted_space(budget)
-    settings = sample_settings(space, n_settings, seed)
-    result = random_search(gbt, settings, RegressionEvaluator(metricName="mse"), data, 3, parallelism)
-    data.unpersist()
-    return result
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(with_folds(train, 3, seed))
+    data = rows.select("features", F.col(target).cast("double").alias("label"), "fold")
+    settings = sample_settings(BOOSTED_GRID, BOOSTED_SETTINGS, seed)
+    cells = trees.training_cells(data)
+    full = [{**s, "loss": "squared"} for s in settings]
+    errors = trees.search_ensembles(data, cells, full, 3, seed)
+    best = min(range(len(errors)), key=errors.__getitem__)
+    model = trees.TreeEnsembleModel.of(trees.refit(data, cells, full[best], seed), cells.edges, classes=False)
+    return SearchResult(settings[best], errors[best], list(zip(settings, errors)), model)
 
 
 def boosted_pipeline(stats: prepare.ScalerStats, model, features: list[str]) -> PipelineModel:

@@ -143,7 +143,7 @@ def test_planted_feature_ranks_first(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(300, 3))
     data = spark.createDataFrame([(Vectors.dense(p), float(p[1] > 0)) for p in x], ["features", "label"])
-    ranked = regression.rank_by_importance(data, ["a", "planted", "b"], trees=5)
+    ranked = regression.rank_by_importance(data, ["a", "planted", "b"], n_trees=5)
     assert ranked[0][0] == "planted" and sum(share for _, share in ranked) == pytest.approx(1.0)
 
 
