@@ -56,23 +56,24 @@ def binned(values: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.array([np.searchsorted(e, column, side="left") for e, column in zip(edges, values.T)], np.uint8).reshape(len(edges), -1)
 
 
-def training_cells(rows: DataFrame, max_cells: int = 100_000) -> Cells:
+def training_cells(rows: DataFrame, max_cells: int = 100_000, sampled: int = 50_000) -> Cells:
     """Cells of all ``rows``, which hold ``features`` (vector), ``label`` and, for cross-validation, ``fold``.
 
     Up to ``max_cells`` cells all rows count.  If many fine features leave more,
-    about that many cells are kept, chosen by a hash of their bins.
+    about that many cells are kept, chosen by a hash of their bins.  The edges
+    of the bins are quantiles of about ``sampled`` rows.
     """
     spark = rows.sparkSession
     fold = F.col("fold").cast("int") if "fold" in rows.columns else F.lit(0)
     arrays = rows.select(vector_to_array("features").alias("x"), F.col("label").cast("double").alias("y"), fold.alias("fold"))
-    size = F.size("x")
-    width = arrays.select(size.alias("n")).first()
-    if width is None:
+    n_rows = arrays.count()
+    if not n_rows:
         raise ValueError("no rows to fit")
-    columns = arrays.select(*[F.col("x")[i].alias(f"x{i}") for i in range(width.n)])
+    some = arrays.where(F.pmod(F.xxhash64("x", "y"), F.lit(n_rows)) < sampled) if n_rows > sampled else arrays
+    seen = np.stack(some.select("x").toPandas()["x"].to_numpy())
     # The first quantile is the least value, so a rare second value gets a bin of its own.
-    cuts = columns.approxQuantile(columns.columns, [k / BINS for k in range(BINS)], 0.1 / BINS)
-    edges = [np.unique(c) for c in cuts]
+    cuts = np.quantile(seen, np.arange(BINS) / BINS, axis=0, method="lower")
+    edges = [np.unique(c[c < top]) if top > c[0] else c[:1] for c, top in zip(cuts.T, seen.max(axis=0))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,7 +219,8 @@ def fit_ensemble(cells: Cells, setting: dict, seed: int) -> Ensemble:
             target = cells.label - p
         elif setting.get("bootstrap"):
             weight = rng.poisson(weight).astype(float)
-        feature, cut, child, value, gain, leaf = _grow(cells, weight, target, setting, rng)
+        feature, cut, child, value, gain, leaf = _grow(cells if boosted else cells.part(weight > 0), *(
+            (weight, target) if boosted else (weight[weight > 0], target[weight > 0])), setting, rng)
         if boosted:
             if logistic:  # a Newton step in every leaf
                 curve = np.bincount(leaf, weight * p * (1 - p), len(value))
