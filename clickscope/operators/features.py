@@ -44,6 +44,7 @@ def cleaned_clicks(
     clicks: DataFrame,
     sessions: DataFrame | None = None,
     median: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Clicks with a real date, widened with session and calendar fields.
 
@@ -52,7 +53,8 @@ def cleaned_clicks(
     left join on ``session_id``: the session table grows with the data, so
     the broadcast decision is left to AQE's measured sizes.  Pass ``sessions``
     as a written table to let AQE split the crawler session's rows.  The median
-    is a one-row aggregate, so broadcasting it is always safe.
+    is a one-row aggregate, so broadcasting it is always safe.  ``keep`` names
+    further columns of ``clicks`` to put first.
     """
     sessions = session_metrics(clicks) if sessions is None else sessions
     median = median_price(clicks) if median is None else median
@@ -66,7 +68,7 @@ def cleaned_clicks(
         .withColumn("weekday", wd)
         .withColumn("weekend", calendar.weekend(F.col("weekday")))
         .withColumn("high_price_preference", price_flag)
-        .select(*CLEANED_COLUMNS)
+        .select(*keep, *CLEANED_COLUMNS)
     )
 
 
