@@ -9,16 +9,20 @@ so they also find what no strict pattern allows, such as local phone numbers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .personal_examples import made_up_texts
 from .store import saved
 
 KINDS = ("email", "ip", "card", "phone")
+NAMES = (*KINDS, "secret")
+CHUNK = 128  # matches handled at once, so that time grows in step with their number
 SPAN = "array<struct<kind:int,start:int,end:int>>"
 
 # Possessive repeats and the looks back keep very long runs of signs from being
@@ -29,6 +33,8 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# A value that a text itself calls secret.
+SECRET = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{12,}+"""
 WIDE = {
     "email": r"(?:\G|(?<=[\s@]))[^\s@]++@[^\s@]++",
     "ip": r"(?<![0-9A-Fa-f])[0-9A-Fa-f]++(?:[.:][0-9A-Fa-f]++){3,}+",
@@ -69,21 +75,58 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, function: Callable[[Column], Column]) -> Column:
+    """Apply a function to a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), function)[0]
+
+
+def _chunks(items: Column) -> Column:
+    def cut(items: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(CHUNK))
+        return F.transform(starts, lambda start: F.slice(items, start + 1, F.lit(CHUNK)))
+
+    return _let(items, cut)
+
+
+def _earlier(chunks: Column, value: Callable[[Column], Column], join: Callable[[Column, Column], Column]) -> Column:
+    """For each chunk, the joined values of all earlier ones, from 0 on."""
+
+    def add(state: Column, chunk: Column) -> Column:
+        return F.struct(join(state["now"], value(chunk)).alias("now"), F.concat(state["all"], F.array(state["now"])).alias("all"))
+
+    start = F.struct(F.lit(0).alias("now"), F.array().cast("array<int>").alias("all"))
+    return F.aggregate(chunks, start, add, lambda state: state["all"])
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Leftmost matches of a pattern in turn, as ``start, end`` (code points, end exclusive) and ``value``."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(values.alias("value"), F.split(text, pattern, -1).alias("gap"))
-    start = F.lit(0).cast("int")
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    """Leftmost matches of a pattern in turn: ``start, end`` (code points, end exclusive), ``value``, and some signs ``before`` and ``after``."""
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
+    blank = F.array(F.lit(""))
+
+    def pairs(values: Column, gaps: Column) -> Column:
+        # There is one gap more than there are values; the last one ends the text.
+        later = F.slice(gaps, F.lit(2), F.size(values))
+        return F.arrays_zip(values.alias("value"), F.slice(gaps, F.lit(1), F.size(values)).alias("gap"),
+                            F.slice(F.concat(blank, values), F.lit(1), F.size(values)).alias("earlier"), later.alias("later"))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["value"])
-        found = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        before = F.right(F.concat(F.right(pair["earlier"], F.lit(24)), F.right(pair["gap"], F.lit(24))), F.lit(24))
+        found = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"), F.left(pair["later"], F.lit(4)).alias("after"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
-    # There is one gap more than there are values; the last one ends the text.
-    return F.aggregate(F.slice(pairs, F.lit(1), F.size(values)), F.struct(start.alias("at"), none.alias("found")), add)["found"]
+    def size(chunk: Column) -> Column:
+        return F.aggregate(chunk, F.lit(0), lambda total, pair: total + F.length(pair["gap"]) + F.length(pair["value"]))
+
+    def place(chunk: Column, start: Column) -> Column:
+        return F.aggregate(chunk, F.struct(start.alias("at"), none.alias("found")), add)["found"]
+
+    def located(chunks: Column) -> Column:
+        return F.flatten(F.zip_with(chunks, _earlier(chunks, size, lambda a, b: a + b), place))
+
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return _let(values, lambda found: F.when(F.size(found) == 0, none).otherwise(_let(_chunks(pairs(found, F.split(text, pattern, -1))), located)))
 
 
 def _certain(number: int, text: Column) -> Column:
@@ -91,23 +134,19 @@ def _certain(number: int, text: Column) -> Column:
     return F.transform(valid, lambda m: F.struct(F.lit(number).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
 
+def _secrets(text: Column) -> Column:
+    kind = F.lit(NAMES.index("secret")).alias("kind")
+    return F.transform(matches(text, SECRET), lambda m: F.struct(kind, m["start"].alias("start"), m["end"].alias("end"))).cast(SPAN)
+
+
 def certain_spans(text: Column) -> Column:
     """Spans of the strict patterns, by kind and start."""
     return F.concat(*[_certain(number, text) for number in range(len(KINDS))]).cast(SPAN)
 
 
 def _proposed(number: int, text: Column) -> Column:
-    return F.transform(
-        matches(text, WIDE[KINDS[number]]),
-        lambda m: F.struct(
-            F.lit(number).alias("kind"),
-            m["start"].alias("start"),
-            m["end"].alias("end"),
-            m["value"].alias("value"),
-            F.substr(text, F.greatest(m["start"] - 23, F.lit(1)), F.least(m["start"], F.lit(24))).alias("before"),
-            F.substr(text, m["end"] + 1, F.lit(4)).alias("after"),
-        ),
-    )
+    found = matches(text, WIDE[KINDS[number]])
+    return F.transform(found, lambda m: F.struct(F.lit(number).alias("kind"), *[m[name].alias(name) for name in ("start", "end", "value", "before", "after")]))
 
 
 def proposals(text: Column) -> Column:
@@ -144,8 +183,16 @@ def _features(value: Column, before: Column, after: Column, kind: Column) -> lis
     ]
 
 
-def _overlaps(spans: Column, start: Column, end: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > start))
+def _open(rows: DataFrame) -> DataFrame:
+    """``row, p`` of the proposals that overlap no certain span of their row."""
+    p = F.explode("proposed").alias("p")
+    c = F.explode("certain").alias("c")
+    proposed = rows.select("row", p).select("row", "p", F.col("p.end").alias("at"), F.lit(None).cast("int").alias("reach"))
+    certain = rows.select("row", c).select("row", F.lit(None).alias("p"), F.col("c.start").alias("at"), F.col("c.end").alias("reach"))
+    # Of the spans that start before a proposal's end, the one that reaches farthest.
+    before = Window.partitionBy("row").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    both = proposed.unionByName(certain).withColumn("reach", F.max("reach").over(before))
+    return both.where("p IS NOT NULL AND (reach IS NULL OR reach <= p.start)").select("row", "p")
 
 
 def _examples(contexts: list[tuple[str, str]], df: DataFrame, n: int) -> DataFrame:
@@ -173,8 +220,7 @@ def _thresholds(scored: DataFrame, precision: float) -> dict[int, float]:
 
 def _added(rows: DataFrame, precision: float, max_rows: int) -> DataFrame | None:
     """``row, added``: proposals that the trees take for personal data and that touch no certain span; None without any."""
-    proposed = rows.select("row", "certain", F.explode("proposed").alias("p"))
-    open_ = saved(proposed.where(~_overlaps(F.col("certain"), F.col("p.start"), F.col("p.end"))).select("row", "p"), "privacy")
+    open_ = saved(_open(rows), "privacy")
     around = open_.select("p.before", "p.after").orderBy(F.xxhash64("row", "p.start", "p.kind"), "p.before", "p.after").limit(1000).collect()
     if not around:
         return None
@@ -201,7 +247,7 @@ def find_personal_data(
     """Add ``certain`` and ``spans``, both arrays of ``kind, start, end``, to every row.
 
     ``certain`` has what the strict patterns find, ``spans`` also what the
-    trees add; places are code points, the end is exclusive.  Trees are fitted
+    trees add and values that the text calls a password, token or the like; places are code points, the end is exclusive.  Trees are fitted
     to made-up values in at most ``max_rows / 2`` texts; the threshold of each kind is
     the lowest at which a share of ``precision`` of the selected held-out values is
     personal.  Null and empty texts have no spans.
@@ -215,6 +261,7 @@ def find_personal_data(
         F.monotonically_increasing_id().alias("_row"),
         F.when(some, certain_spans(value)).otherwise(blank.cast(SPAN)).alias("_certain"),
         F.when(some, proposals(value)).alias("_proposed"),
+        F.when(value.rlike(SECRET), _secrets(value)).otherwise(blank.cast(SPAN)).alias("_secrets"),
     )
     rows = saved(found, "privacy")
     added = _added(
@@ -222,29 +269,43 @@ def find_personal_data(
         precision,
         max_rows,
     )
-    spans = F.col("_certain")
+    spans = F.concat("_certain", "_secrets")
     if added is not None:
         rows = rows.join(saved(added.withColumnRenamed("row", "_row").withColumnRenamed("added", "_added"), "privacy"), "_row", "left")
-        spans = F.when(F.col("_added").isNull(), spans).otherwise(F.array_sort(F.concat("_certain", F.coalesce("_added", blank.cast(SPAN)))))
+        spans = F.when(F.col("_added").isNull(), spans).otherwise(F.array_sort(F.concat(spans, "_added")))
     return rows.select(*[F.col(f"`{c}`") for c in kept], F.col("_certain").alias("certain"), spans.alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    names = F.array(*[F.lit(k) for k in KINDS])
+    names = F.array(*[F.lit(k) for k in NAMES])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; of overlapping spans the first names both."""
-    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
+    names = F.array(*[F.lit(f"<{k}>") for k in NAMES])
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def add(state: Column, s: Column) -> Column:
-        gap = F.substr(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        name = F.when(s["start"] >= state["at"], F.get(names, s["kind"])).otherwise("")
-        return F.struct(F.greatest(s["end"], state["at"]).alias("at"), F.concat(state["out"], gap, name).alias("out"))
+    def piece(chunk: Column, reach: Column, until: Column) -> Column:
+        """The text from a chunk's first span to that of the next chunk, without what earlier spans cover."""
+        first = chunk[0]["start"]
+
+        def add(state: Column, s: Column) -> Column:
+            start, end = s["start"] - first, s["end"] - first
+            gap = F.substr(state["text"], state["at"] + 1, F.greatest(start - state["at"], F.lit(0)))
+            name = F.when(start >= state["at"], F.get(names, s["kind"])).otherwise("")
+            return F.struct(state["text"].alias("text"), F.greatest(end, state["at"]).alias("at"), F.concat(state["out"], gap, name).alias("out"))
+
+        part = F.substr(text, first + 1, until - first)
+        start = F.struct(part.alias("text"), F.greatest(reach - first, F.lit(0)).alias("at"), F.lit("").alias("out"))
+        return F.aggregate(chunk, start, add, lambda s: F.concat(s["out"], F.substr(s["text"], s["at"] + 1, F.length(s["text"]))))
+
+    def joined(chunks: Column) -> Column:
+        reach = _earlier(chunks, lambda chunk: F.array_max(F.transform(chunk, lambda s: s["end"])), F.greatest)
+        until = F.concat(F.transform(F.slice(chunks, F.lit(2), F.size(chunks)), lambda chunk: chunk[0]["start"]), F.array(F.length(text)))
+        work = F.arrays_zip(chunks.alias("chunk"), reach.alias("reach"), until.alias("until"))
+        start = F.substr(text, F.lit(1), chunks[0][0]["start"])
+        return F.concat(start, F.array_join(F.transform(work, lambda w: piece(w["chunk"], w["reach"], w["until"])), ""))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(by_start, start, add, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    return F.when(F.size(spans) > 0, _let(_chunks(by_start), joined)).otherwise(text)

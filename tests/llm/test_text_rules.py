@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import re
+import time
 
 import numpy as np
 import pytest
@@ -179,3 +180,31 @@ def test_local_phone_numbers_are_found_and_order_numbers_are_not(spark):
     found = find_personal_data(df).withColumn("clean", redact(F.col("text"), F.col("spans"))).orderBy("doc_id").collect()
     assert ["<phone>" in r.clean for r in found] == [True] * 3 + [False] * 3
     assert [r.clean for r in found[3:]] == others and not any(r.certain for r in found)
+
+
+def test_a_server_log_takes_seconds(spark):
+    log = " ".join(f"é 10.{k % 250}.{k // 250 % 250}.{k // 62500} ok" for k in range(60_000))
+    start = time.perf_counter()
+    found = find_personal_data(spark.createDataFrame([(1, log), (2, None)], "doc_id long, text string"))
+    row = found.select("doc_id", redact(F.col("text"), F.col("spans")).alias("text")).where("doc_id = 1").first()
+    assert row.text == " ".join(["é <ip> ok"] * 60_000)
+    assert time.perf_counter() - start < 60
+
+
+def test_overlapping_spans_across_chunks_are_redacted_once(spark):
+    rng = np.random.default_rng(1)
+    text = "".join(rng.choice(list("abcdé \n"), 4000))
+    spans = sorted({(int(a), int(a + n)) for a, n in zip(rng.integers(0, 3900, 700), rng.choice([1, 2, 3, 90], 700))})
+    expected, at = "", 0
+    for start, end in spans:
+        expected += text[at:start] + ("<ip>" if start >= at else "")
+        at = max(at, end)
+    df = spark.createDataFrame([(text, [(1, a, b) for a, b in spans])], "text string, spans array<struct<kind:int,start:int,end:int>>")
+    assert df.select(redact(F.col("text"), F.col("spans")).alias("r")).first().r == expected + text[at:]
+
+
+def test_values_called_secret_are_found(spark):
+    text = 'so token = "0f0f0f0f0f0f0f0f" and password: short, Api_Key=abcdefghijkl.'
+    row = find_personal_data(spark.createDataFrame([(text,)], "text string")).first()
+    assert [text[s.start : s.end] for s in row.spans if s.kind == 4] == ['token = "0f0f0f0f0f0f0f0f', "Api_Key=abcdefghijkl."]
+    assert all(s.kind < 4 for s in row.certain)
