@@ -13,7 +13,7 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from .queues import RunningTotals, with_task_offsets
 from .store import saved
@@ -32,10 +33,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END = 0
 
 
-def added_tokens(rank_file: str) -> dict[str, int]:
-    """Tokens that the vocabulary adds to its byte merges, from the JSON file of the same name beside the rank file."""
+def vocabulary_of(rank_file: str) -> str:
+    """The JSON file of the same name beside a rank file: the same vocabulary, with the tokens added to its byte merges."""
     with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as file:
-        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        return file.read()
 
 
 def load_encoding(content: bytes, added: dict[str, int]) -> tiktoken.Encoding:
@@ -46,21 +47,40 @@ def load_encoding(content: bytes, added: dict[str, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+def encoder(ranks: bytes, vocabulary: str) -> Callable[[str], list[int]]:
+    """A function from a text to its ids.
+
+    The fast tokenizer refuses texts with about a million blanks in a row; these
+    go through the slower one.
+    """
+    fast = load_encoding(ranks, {token["content"]: token["id"] for token in json.loads(vocabulary)["added_tokens"]})
+    slow: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            if not slow:
+                slow.append(Tokenizer.from_str(vocabulary))
+            return slow[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def tokenize(df: DataFrame, id_: str, text: str, queue: str, rank_file: str) -> DataFrame:
     """Save ``id_, queue, ids`` (16-bit little-endian, ended by id 0), their number and the place in the queue."""
     rows = df.select(F.col(id_).alias("id"), F.col(queue).alias("queue"), F.coalesce(text, F.lit("")).alias("text"))
     schema = StructType([rows.schema["id"], rows.schema["queue"]])
     schema = schema.add("ids", "binary").add("doc_tokens", "long").add("_task", "long").add("queue_start", "long")
-    with open(rank_file, "rb") as file:  # about a megabyte, whatever the size of the table
-        ranks = df.sparkSession.sparkContext.broadcast(file.read())
-    added = added_tokens(rank_file)
+    with open(rank_file, "rb") as file:  # a few megabytes, whatever the size of the table
+        files = df.sparkSession.sparkContext.broadcast((file.read(), vocabulary_of(rank_file)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks.value, added)
+        encode = encoder(*files.value)
         totals, task = RunningTotals(), TaskContext.get().partitionId()
         for batch in batches:
             for piece in pieces(batch, "text"):
-                ids = [np.array([*encoding.encode(t, allowed_special="all"), END], np.uint16) for t in piece.column("text").to_pylist()]
+                ids = [np.array([*encode(t), END], np.uint16) for t in piece.column("text").to_pylist()]
                 size = np.fromiter(map(len, ids), np.int64, len(ids))
                 starts = totals.starts(piece.column("queue"), size)
                 yield pa.RecordBatch.from_arrays(
@@ -174,17 +194,19 @@ def pack_documents(
         for batch in batches:
             queue = np.array([place[name] for name in batch.column("queue").to_pylist()], np.int64)
             begins, size = batch.column("queue_start").to_numpy(), batch.column("doc_tokens").to_numpy()
-            ids = batch.column("ids")
+            ids, stretches = batch.column("ids"), []
             for k in np.unique(queue):
                 rows = np.flatnonzero(queue == k)
                 rows = rows[np.argsort(begins[rows])]
+                # A batch may hold far stretches of a queue; the windows between them are never listed.
+                gaps = np.flatnonzero(begins[rows][1:] != (begins[rows] + size[rows])[:-1]) + 1
+                stretches += [(k, stretch) for stretch in np.split(rows, gaps)]
+            for k, rows in stretches:
                 first, end = begins[rows], begins[rows] + size[rows]
                 window, given = robin.windows(k, int(first[0]), int(end[-1]), length)
                 cuts = given[k]
                 at = np.unique(np.concatenate([first, cuts[(cuts > first[0]) & (cuts < end[-1])]]))
                 doc = np.searchsorted(first, at, side="right") - 1
-                inside = at < end[doc]  # a file may hold a queue's documents with gaps
-                at, doc = at[inside], doc[inside]
                 step = np.searchsorted(cuts, at, side="right") - 1
                 until = np.minimum(end[doc], cuts[step + 1])
                 before = (given[:k, step + 1] - given[:k, step]).sum(axis=0)

@@ -58,23 +58,30 @@ def longest_repeats(word: np.ndarray, text_end: np.ndarray, doc: np.ndarray, sho
     at, key = (x[_seen_twice(key)] for x in (at, key))
     if not len(at):
         return out
-    # Only starts of a repeated passage enter the suffix array.  A place that is
-    # no such start has a passage of its own and ranks apart from all others.
-    rank = -1 - np.arange(n + 1)
-    dense = np.unique(key, return_inverse=True)[1]
-    step = shortest
+    # Suffixes of all texts with such a passage, ordered by their first word, then by twice as many each time.
+    with_repeats = np.zeros(int(doc[-1]) + 1, bool)
+    with_repeats[doc[at]] = True
+    place = np.flatnonzero(with_repeats[doc])
+    local = np.full(n + 1, len(place))
+    local[place] = np.arange(len(place))
+    rank = np.unique(word[place] ^ mix(doc[place].astype(np.uint64)), return_inverse=True)[1]
+    step = 1
     while True:
-        rank[at] = dense
-        after = rank[np.minimum(at + step, text_end[at])]
-        order = np.lexsort((after, dense))
-        a, b = dense[order], after[order]
-        ranks = np.concatenate([[0], np.cumsum((a[1:] != a[:-1]) | (b[1:] != b[:-1]))])
-        step *= 2
-        if ranks[-1] == len(at) - 1:
+        ends = place + step >= text_end[place]
+        after = np.where(ends, 0, rank[np.where(ends, 0, local[np.minimum(place + step, n)])] + 1)
+        key = rank * (len(place) + 1) + after
+        order = np.argsort(key, kind="stable")
+        ranks = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
+        if ranks[-1] == len(place) - 1:
             break
-        dense = np.empty_like(dense)
-        dense[order] = ranks
-    left, right = at[order[:-1]], at[order[1:]]
+        rank = np.empty_like(rank)
+        rank[order] = ranks
+        step *= 2
+    repeated = np.zeros(n, bool)
+    repeated[at] = True
+    at = place[order]
+    at = at[repeated[at]]
+    left, right = at[:-1], at[1:]
     low, high = np.zeros(len(left), np.int64), np.minimum(text_end[left] - left, text_end[right] - right)
     high[doc[left] != doc[right]] = 0
     while (open_ := low < high).any():

@@ -192,3 +192,13 @@ def test_one_document_of_each_group_of_copies_stays(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [(r.doc_id, r.text) for r in drop_near_copies(spark, docs, str(tmp_path)).collect()]
     assert len(kept) == 4 and set(kept) == {(1, one), (None, two), (2, three), (5, four)}
+
+
+def test_very_long_blanks_are_packed(spark):
+    text = "a" + " " * 1_500_000 + "b"
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    pieces = pack_documents(spark.createDataFrame([(1, "s", text)], "doc_id long, source string, text string"), rank_file()).collect()
+    assert sum(p.length for p in pieces) == len(ids) == pieces[0].doc_tokens
+    for p in pieces:
+        assert p.ids_crc32 == zlib.crc32(np.array(ids[p.start : p.start + p.length], "<u4").tobytes())

@@ -208,3 +208,15 @@ def test_values_called_secret_are_found(spark):
     row = find_personal_data(spark.createDataFrame([(text,)], "text string")).first()
     assert [text[s.start : s.end] for s in row.spans if s.kind == 4] == ['token = "0f0f0f0f0f0f0f0f', "Api_Key=abcdefghijkl."]
     assert all(s.kind < 4 for s in row.certain)
+
+
+def test_the_longest_of_three_repeats_counts(spark):
+    new = iter(range(10**6))
+    fresh = lambda n: " ".join(f"n{next(new)}" for _ in range(n))
+    three = [" ".join(f"{name}{k}" for k in range(size)) for name, size in (("a", 10), ("b", 3), ("c", 200))]
+    short = f"{three[0]} {fresh(40)} {three[0]} {three[1]} {fresh(40)} {three[0]} {three[1]} {fresh(60)}"
+    long = f"{three[2]} {fresh(500)} {three[2]} again {fresh(700)} {three[2]} again {fresh(900)}"
+    limit = f"{three[2]} {fresh(500)} {three[2]} {fresh(700)} {three[2]} {fresh(900)}"
+    rows = spark.createDataFrame([(0, short), (1, long), (2, limit)], "doc_id long, text string")
+    found = {r.doc_id: (r.longest_repeat, r.kept) for r in repetition_rules(rows).collect()}
+    assert found == {0: (13, True), 1: (201, False), 2: (200, True)}
