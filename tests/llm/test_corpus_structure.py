@@ -171,17 +171,22 @@ def test_packing_is_an_exact_round_trip(documents):
     assert pack_documents(documents.where(F.lit(False)), rank_file()).count() == 0
 
 
-def test_pipeline_keeps_clean_documents(spark, tmp_path):
+def test_pipeline_keeps_clean_documents_and_all_columns(spark, tmp_path):
     from corpus_pipeline import STAGES
 
     clean = [" ".join(words(80)) for _ in range(6)]
-    rows = [(k, t, "en", "a", len(t or "")) for k, t in enumerate([*clean, clean[0], "too short", None])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    extra = ["n_words", "kept", "spans", "block", "_row", "slot"]
+    rows = [(k, t, "en", "a", len(t or ""), *extra) for k, t in enumerate([*clean, clean[0], "too short", None])]
+    fields = ", ".join(f"{name} string" for name in extra)
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {fields}")
+    columns = docs.columns
     for k, (_, stage) in enumerate(STAGES[:-1]):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{k}")
         docs = spark.read.parquet(f"{tmp_path}/{k}")
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-    assert {r.doc_id: r.text for r in docs.collect()} == dict(enumerate(clean))
+        assert docs.columns == columns
+    found = docs.collect()
+    assert {r.doc_id: r.text for r in found} == dict(enumerate(clean)) and all(list(r)[5:] == extra for r in found)
+    assert STAGES[-1][1](spark, docs, str(tmp_path)).count() > 0
 
 
 def test_one_document_of_each_group_of_copies_stays(spark, tmp_path):
