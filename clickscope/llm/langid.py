@@ -110,22 +110,34 @@ def phrase_counter(samples: dict[str, bytes]) -> Callable[[np.ndarray, np.ndarra
 
 
 def labelled_samples(
-    labelled: DataFrame, text: str, lang: str, order: list[str], max_texts: int = 400, max_chars: int = 24_000
+    labelled: DataFrame,
+    text: str,
+    lang: str,
+    order: list[str],
+    max_texts: int = 400,
+    max_chars: int = 24_000,
+    piece_chars: int = 2000,
 ) -> dict[str, bytes]:
     """Up to ``max_chars`` bytes of normalised labelled text for each language, from ``max_texts`` texts at most.
 
-    The texts are the first by a hash of ``order``, so the sample does not
-    depend on partitioning.  Its size is bounded whatever the table's.
+    A text gives ``piece_chars`` characters in a row, from a place set by a hash
+    of ``order``, so headers that many texts share don't fill the sample.  The
+    texts are the first by that hash, whatever the partitioning.  A language's
+    texts are counted first; only about four times as many as needed are then
+    ranked, so no task sorts them all.  Repeated rows count once.
     """
-    first = Window.partitionBy("lang").orderBy("place", "text")
+    known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(*order).alias("place")).dropna()
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    # The hash as a number from 0 to 1.
+    level = F.col("place") / 2.0**64 + 0.5
+    last_start = F.greatest(F.length("text") - piece_chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("place"), last_start).cast("int") + 1
     rows = (
-        labelled.select(
-            F.col(lang).alias("lang"),
-            F.substring(text, 1, 2000).alias("text"),
-            F.xxhash64(*order).alias("place"),
-        )
-        .where("lang is not null and text is not null")
-        .withColumn("rank", F.row_number().over(first))
+        known.join(sizes, "lang")
+        .where(level * F.col("n") <= 4 * max_texts)
+        .select("lang", "place", F.substring("text", start, F.lit(piece_chars)).alias("text"))
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", "text")))
         .where(F.col("rank") <= max_texts)
         .orderBy("lang", "rank")
         .select("lang", "text")
