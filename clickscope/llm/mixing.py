@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from .queues import queue_starts
 
+BLOCK_BYTES = 65_536
+
 
 class FairOrder:
     """Earliest-deadline-first order of blocks, known at any slot without the slots before it.
@@ -123,7 +125,7 @@ def mix_sources(
     text: str = "text",
     weights: dict[str, float] | None = None,
     balance: float = 0.5,
-    block_bytes: int = 65_536,
+    block_bytes: int = BLOCK_BYTES,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Add the place of every row in the mixture: ``slot``, then ``queue_start`` within a slot.
@@ -164,3 +166,28 @@ def mix_sources(
     for name in ("block", "slot", "release", "deadline"):
         schema = schema.add(name, "long")
     return placed.mapInArrow(run, schema)
+
+
+def stored_weights(mixed: DataFrame, source: str = "source", text: str = "text") -> dict[str, float]:
+    """The weights by which a written and reread table interleaves its sources.
+
+    Files count in the order of their names.  Every source is set against the
+    one that ends last: its weight is its size over what that one gives until
+    the source ends, exact to about a block.  Null sources form one source; an
+    empty table has no weights.  The number of sources must fit in the driver.
+    """
+    file = mixed.metadataColumn("_metadata")
+    rows = mixed.select(
+        F.col(source).alias("source"),
+        F.struct(file["file_name"].alias("file"), file["row_index"].alias("row")).alias("place"),
+        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+    )
+    ends = rows.groupBy("source").agg(F.max("place").alias("end"), F.sum("size").alias("size")).orderBy("end").collect()
+    if not ends:
+        return {}
+    bounds = F.array(*[F.struct(F.lit(r.end.file).alias("file"), F.lit(r.end.row).alias("row")) for r in ends])
+    passed = F.size(F.filter(bounds, lambda end: end < F.col("place")))
+    steady = rows.where(F.col("source").eqNullSafe(F.lit(ends[-1].source)))
+    steps = dict(steady.groupBy(passed.alias("passed")).agg(F.sum("size")).collect())
+    given = np.cumsum([steps.get(k, 0) for k in range(len(ends))])
+    return {r.source: r.size / max(int(total), BLOCK_BYTES) for r, total in zip(ends, given)}

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from clickscope.llm.components import connected_components
 from clickscope.llm.jobs import rank_file
-from clickscope.llm.mixing import Schedule, mix_sources
+from clickscope.llm.mixing import Schedule, mix_sources, stored_weights
 from clickscope.llm.neighbours import hilbert_index, nearest_neighbours
 from clickscope.llm.packing import pack_documents
 from clickscope.llm.passages import shared_passages
@@ -207,3 +207,30 @@ def test_very_long_blanks_are_packed(spark):
     assert sum(p.length for p in pieces) == len(ids) == pieces[0].doc_tokens
     for p in pieces:
         assert p.ids_crc32 == zlib.crc32(np.array(ids[p.start : p.start + p.length], "<u4").tobytes())
+
+
+def test_stored_order_gives_back_the_weights_of_the_mixture(spark, tmp_path):
+    sizes = {"a": 4000, "b": 2000, None: 1000}
+    rows = [(k, name, "x" * 999) for name, n in sizes.items() for k in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for k, weights in enumerate([{"a": 1.0, "b": 1.0, None: 1.0}, {"a": 1.0, "b": 3.0, None: 2.0}]):
+        mixed = mix_sources(docs, weights=weights, block_bytes=20_000).repartitionByRange(5, "slot", "queue_start")
+        mixed.sortWithinPartitions("slot", "queue_start").select(docs.columns).write.parquet(f"{tmp_path}/{k}")
+        found = stored_weights(spark.read.parquet(f"{tmp_path}/{k}"))
+        assert {name: found[name] / found["a"] for name in sizes} == pytest.approx(weights, rel=0.05)
+    assert stored_weights(spark.read.parquet(f"{tmp_path}/0").where("false")) == {}
+
+
+def test_packed_sequences_follow_the_mixing_weights(spark, tmp_path, monkeypatch):
+    import corpus_pipeline
+
+    rows = [(k, "big" if k % 10 else "small", " ".join(words(1500))) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    shares = []
+    for balance in (1.0, 0.0):
+        monkeypatch.setattr(corpus_pipeline, "BALANCE", balance)
+        path = f"{tmp_path}/{balance}"
+        corpus_pipeline.mix(spark, docs, str(tmp_path)).write.parquet(path)
+        packed = corpus_pipeline.pack(spark, spark.read.parquet(path), str(tmp_path)).where("sequence_id < 20")
+        shares.append(packed.agg(F.sum(F.when(F.col("doc_id") % 10 == 0, F.col("length"))) / F.sum("length")).first()[0])
+    assert shares == pytest.approx([0.1, 0.5], abs=0.1)
