@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.jobs import rank_file
-from clickscope.llm.mixing import mix_sources
+from clickscope.llm.mixing import mix_sources, stored_weights
 from clickscope.llm.packing import pack_documents
 from clickscope.llm.privacy import find_personal_data, redact
 from clickscope.llm.repetition import repetition_rules
@@ -67,8 +67,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into training sequences with the same target mixture."""
-    return pack_documents(docs, rank_file(), balance=BALANCE)
+    """Pack the documents into training sequences that each hold the sources as the order of the documents mixes them."""
+    return pack_documents(docs, rank_file(), weights=stored_weights(docs))
 
 
 STAGES = [
