@@ -3,8 +3,11 @@
 Only suffixes that start at a minimiser enter the array: the smallest hash of a
 few words within a sliding window.  A minimiser depends on the words alone, so
 copies of a passage keep the same suffixes.  Suffixes are sorted by the words
-that follow; neighbours from different documents are compared and their match
-is extended to both sides.
+that follow, and once more by those before; neighbours from different documents
+are compared and their match is extended to both sides.  In large groups of
+edited copies a partner may share enough words on both sides together without
+being the nearest on either; where the neighbours leave that open, the passages
+around the seed are compared by hash.
 """
 
 from __future__ import annotations
@@ -14,13 +17,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .store import saved
 from .text_arrays import Rolling, TextBlock, pieces
 
 SEED_WORDS = 12
+WORD_BYTES = 4  # of a word's hash in a suffix
 
 
 def minimisers(word: np.ndarray, doc: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,57 +124,112 @@ def _common(a: pa.Array, b: pa.Array) -> np.ndarray:
     return np.minimum(differ.argmax(axis=1), np.minimum(n, m))
 
 
-def _compare(passage: int):
-    """Compare sorted suffixes with their nearest neighbours from other documents."""
-
-    def matches(table: pa.Table) -> pa.RecordBatch:
-        ids = table.column("id").combine_chunks().to_numpy(zero_copy_only=False)
-        turn = np.flatnonzero(ids[1:] != ids[:-1]) + 1
-        run = np.searchsorted(turn, np.arange(len(ids)), side="right")
-        bounds = np.concatenate([[0], turn, [len(ids)]])
-        back, ahead = np.flatnonzero(run > 0), np.flatnonzero(run < len(turn))
-        one = np.concatenate([back, ahead])
-        two = np.concatenate([bounds[run[back]] - 1, bounds[run[ahead] + 1]])
-        following, preceding = (table.column(c).combine_chunks() for c in ("following", "preceding"))
-        right, left = (_common(c.take(pa.array(one)), c.take(pa.array(two))) for c in (following, preceding))
-        good = (right >= SEED_WORDS) & (left + right >= passage)
-        one, two, left, right = one[good], two[good], left[good], right[good]
-        at = table.column("at").to_numpy()[one]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids[one]), pa.array(at - left), pa.array(at + right), pa.array(ids[two])],
-            names=["id", "start", "end", "other"],
-        )
+def _matches(table: pa.Table) -> pa.RecordBatch:
+    """What each suffix has in common with the nearest ones of another document, before and after it."""
+    ids = table.column("id").combine_chunks().to_numpy(zero_copy_only=False)
+    turn = np.flatnonzero(ids[1:] != ids[:-1]) + 1
+    run = np.searchsorted(turn, np.arange(len(ids)), side="right")
+    bounds = np.concatenate([[0], turn, [len(ids)]])
+    back, ahead = np.flatnonzero(run > 0), np.flatnonzero(run < len(turn))
+    one = np.concatenate([back, ahead])
+    two = np.concatenate([bounds[run[back]] - 1, bounds[run[ahead] + 1]])
+    following, preceding = (table.column(c).combine_chunks() for c in ("following", "preceding"))
+    right, left = (_common(c.take(pa.array(one)), c.take(pa.array(two))) for c in (following, preceding))
+    good = right >= SEED_WORDS
+    one, two = one[good], two[good]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[one]), table.column("at").combine_chunks().take(pa.array(one)), pa.array(left[good]), pa.array(right[good]), pa.array(ids[two])],
+        names=["id", "at", "left", "right", "other"],
+    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.Table.from_batches([batch])
-            rows = rows if held is None else pa.concat_tables([held, rows])
-            yield matches(rows)
-            # The last document's suffixes and the one before meet the next batch.
-            ids = rows.column("id").to_numpy()
-            other = np.flatnonzero(ids != ids[-1])
-            held = rows.slice(int(other[-1]) if len(other) else 0)
 
-    return run
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare sorted suffixes with their nearest neighbours from other documents."""
+    held: pa.Table | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        yield _matches(rows)
+        # The last document's suffixes and the one before meet the next batch.
+        ids = rows.column("id").to_numpy()
+        other = np.flatnonzero(ids != ids[-1])
+        held = rows.slice(int(other[-1]) if len(other) else 0)
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first and last row of a task, and next to each the nearest row of another document."""
-    first: list[pa.RecordBatch] = []
+    """The rows of a task whose nearest row of another document may lie in another task, and the row next to them.
+
+    These are the first document's rows up to the next document, and the last
+    document's.
+    """
+    opening, first = True, None
     last: list[pa.RecordBatch] = []
     for batch in batches:
+        if not batch.num_rows:
+            continue
         ids = batch.column("id").to_numpy(zero_copy_only=False)
-        for k in np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) and len(first) < 2 else []:
-            if len(first) < 2 and (not first or first[0].column("id")[0].as_py() != ids[k]):
-                first.append(batch.slice(int(k), 1))
-        for k in np.flatnonzero(np.append(ids[1:] != ids[:-1], True))[-2:] if len(ids) else []:
-            if last and last[-1].column("id")[0].as_py() == ids[k]:
-                last.pop()
-            last = [*last[-1:], batch.slice(int(k), 1)]
-    yield from first + last
+        if opening:
+            first = ids[0] if first is None else first
+            other = np.flatnonzero(ids != first)
+            opening = not len(other)
+            yield batch.slice(0, int(other[0]) + 1 if len(other) else batch.num_rows)
+        other = np.flatnonzero(ids != ids[-1])
+        if len(other):
+            last = [batch.slice(int(other[-1]))]
+        elif last and last[-1].column("id")[-1].as_py() != ids[-1]:
+            last = [last[-1].slice(last[-1].num_rows - 1), batch]
+        else:
+            last.append(batch)
+    if not opening:
+        yield from last
+
+
+def seed_of() -> Column:
+    """The seed at which a suffix starts."""
+    return F.substring("following", 1, WORD_BYTES * SEED_WORDS)
+
+
+def _neighbours(suffixes: DataFrame) -> DataFrame:
+    """For each suffix, the words in common with its nearest neighbours in both orders: ``id, at, left, right, other``."""
+    found = suffixes.select("id", "at").schema.add("left", "long").add("right", "long").add("other", suffixes.schema["id"].dataType)
+    matches = []
+    for order in (["following", "preceding", "id", "at"], [seed_of(), "preceding", "following", "id", "at"]):
+        array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+        edges = array.mapInArrow(_edges, suffixes.schema).repartition(1).sortWithinPartitions(*order)
+        matches += [array.mapInArrow(_compare, found), edges.mapInArrow(_compare, found)]
+    return reduce(DataFrame.union, matches)
+
+
+def _between(suffixes: DataFrame, neighbours: DataFrame, passage: int) -> DataFrame:
+    """Shared passages around the seeds where a partner may be hidden behind nearer neighbours."""
+    reach = neighbours.groupBy("id", "at").agg(
+        F.max(F.struct("right", "left")).alias("ahead"), F.max(F.struct("left", "right")).alias("behind")
+    )
+    unsure = reach.where((F.col("ahead.right") + F.col("behind.left") >= passage) & (F.col("behind.right") + F.col("ahead.left") < passage - 1))
+    seeds = saved(suffixes.join(unsure.select("id", "at"), ["id", "at"], "left_semi").select(seed_of().alias("seed")).distinct(), "passages")
+    # One key for each way to place a passage around the seed, from the words before and after.
+    keys = F.transform(
+        F.sequence(F.lit(SEED_WORDS), F.lit(passage)),
+        lambda ahead: F.when(
+            (F.octet_length("following") >= WORD_BYTES * ahead) & (F.octet_length("preceding") >= WORD_BYTES * (passage - ahead)),
+            F.struct(
+                ahead.alias("ahead"),
+                F.xxhash64(ahead, F.substring("preceding", F.lit(1), WORD_BYTES * (passage - ahead)), F.substring("following", F.lit(1), WORD_BYTES * ahead)).alias("key"),
+            ),
+        ),
+    )
+    placed = suffixes.withColumn("seed", seed_of()).join(seeds, "seed", "left_semi").select("id", "at", F.inline(F.array_compact(keys)))
+    placed = saved(placed, "passages")
+    shared = placed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    other = F.when(F.col("a") == F.col("id"), F.col("b")).otherwise(F.col("a"))
+    return (
+        placed.join(shared, "key")
+        .groupBy("id", "at")
+        .agg(F.min("ahead").alias("low"), F.max("ahead").alias("high"), F.min(other).alias("other"))
+        .select("id", (F.col("at") + F.col("low") - passage).alias("start"), (F.col("at") + F.col("high")).alias("end"), "other")
+    )
 
 
 def shared_passages(df: DataFrame, id_: str = "doc_id", text: str = "text", passage: int = 50) -> DataFrame:
@@ -190,14 +249,11 @@ def shared_passages(df: DataFrame, id_: str = "doc_id", text: str = "text", pass
     wanted = saved(seeds.join(common, "seed").groupBy("id").agg(F.collect_set("seed").alias("seeds")), "passages")
     texts = df.select(F.col(id_).alias("id"), F.col(text).alias("text"))
     suffixes = saved(_suffixes(texts.join(wanted, "id").select("id", "text", "seeds"), passage), "passages")
-    found = suffixes.select("id").schema.add("start", "long").add("end", "long").add("other", suffixes.schema["id"].dataType)
-    matches = []
-    # The second order finds partners that share more of what comes before.
-    for order in (["following", "preceding", "id", "at"], ["preceding", "following", "id", "at"]):
-        array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        edges = array.mapInArrow(_edges, suffixes.schema).repartition(1).sortWithinPartitions(*order)
-        matches += [array.mapInArrow(_compare(passage), found), edges.mapInArrow(_compare(passage), found)]
-    return merge_stretches(reduce(DataFrame.union, matches)).withColumnRenamed("id", id_)
+    neighbours = saved(_neighbours(suffixes), "passages")
+    near = neighbours.where(F.col("left") + F.col("right") >= passage).select(
+        "id", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"), "other"
+    )
+    return merge_stretches(near.union(_between(suffixes, neighbours, passage))).withColumnRenamed("id", id_)
 
 
 def merge_stretches(found: DataFrame) -> DataFrame:

@@ -75,25 +75,47 @@ def test_near_copies_share_a_component(documents):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
-def test_shared_passages_match_all_windows(documents):
-    texts = {r.doc_id: re.findall(r"\S+", r.text or "") for r in documents.collect()}
+def shared_words(rows: list) -> set[tuple[int, int]]:
+    """Document and place of every word in fifty that another document has too, by looking at all windows."""
+    texts = {r.doc_id: re.findall(r"\S+", r.text or "") for r in rows}
     owners: dict[tuple, set] = {}
     for k, text in texts.items():
         for i in range(len(text) - 49):
             owners.setdefault(tuple(text[i : i + 50]), set()).add(k)
-    expected = {
-        (k, i + j)
-        for k, text in texts.items()
-        for i in range(len(text) - 49)
-        if len(owners[tuple(text[i : i + 50])]) > 1
-        for j in range(50)
-    }
+    starts = [(k, i) for k, text in texts.items() for i in range(len(text) - 49) if len(owners[tuple(text[i : i + 50])]) > 1]
+    return {(k, i + j) for k, i in starts for j in range(50)}
+
+
+def test_shared_passages_match_all_windows(documents):
     found = shared_passages(documents).collect()
-    assert {(r.doc_id, i) for r in found for i in range(r.start_word, r.end_word)} == expected
+    assert {(r.doc_id, i) for r in found for i in range(r.start_word, r.end_word)} == shared_words(documents.collect())
     assert all(r.other_id != r.doc_id for r in found)
     assert shared_passages(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 12])
+def test_edited_copies_and_repeats_lose_no_passage(spark, partitions):
+    page, repeated = words(400), words(55)
+    texts = []
+    for _ in range(60):
+        copy = list(page)
+        for k in RNG.integers(0, len(copy), 7):
+            copy[k] = f"edit{RNG.integers(10**9)}"
+        texts.append(copy)
+    texts += [repeated * 30, words(5) + repeated + words(5), repeated[:49]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = shared_passages(docs).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {(r.doc_id, i) for r in found for i in range(r.start_word, r.end_word)} == shared_words(docs.collect())
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
     place = hilbert_index(cells, 3)
