@@ -124,7 +124,7 @@ def _common(a: pa.Array, b: pa.Array) -> np.ndarray:
     return np.minimum(differ.argmax(axis=1), np.minimum(n, m))
 
 
-def _matches(table: pa.Table) -> pa.RecordBatch:
+def _matches(table: pa.Table, block: int = 10_000) -> Iterator[pa.RecordBatch]:
     """What each suffix has in common with the nearest ones of another document, before and after it."""
     ids = table.column("id").combine_chunks().to_numpy(zero_copy_only=False)
     turn = np.flatnonzero(ids[1:] != ids[:-1]) + 1
@@ -133,29 +133,46 @@ def _matches(table: pa.Table) -> pa.RecordBatch:
     back, ahead = np.flatnonzero(run > 0), np.flatnonzero(run < len(turn))
     one = np.concatenate([back, ahead])
     two = np.concatenate([bounds[run[back]] - 1, bounds[run[ahead] + 1]])
-    following, preceding = (table.column(c).combine_chunks() for c in ("following", "preceding"))
-    right, left = (_common(c.take(pa.array(one)), c.take(pa.array(two))) for c in (following, preceding))
-    good = right >= SEED_WORDS
-    one, two = one[good], two[good]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids[one]), table.column("at").combine_chunks().take(pa.array(one)), pa.array(left[good]), pa.array(right[good]), pa.array(ids[two])],
-        names=["id", "at", "left", "right", "other"],
-    )
+    at = table.column("at").to_numpy()
+    for first in range(0, len(one), block):
+        x, y = one[first : first + block], two[first : first + block]
+        right, left = (
+            _common(*(pa.concat_arrays(table.column(c).take(pa.array(rows)).chunks) for rows in (x, y))) for c in ("following", "preceding")
+        )
+        good = right >= SEED_WORDS
+        x, y = x[good], y[good]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[x]), pa.array(at[x]), pa.array(left[good]), pa.array(right[good]), pa.array(ids[y])],
+            names=["id", "at", "left", "right", "other"],
+        )
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sorted suffixes with their nearest neighbours from other documents."""
-    held: pa.Table | None = None
+    """Compare sorted suffixes with their nearest neighbours from other documents.
+
+    What waits in memory is at most one document's suffixes and a batch.
+    """
+    held: list[pa.RecordBatch] = []
+    waiting = False
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = pa.Table.from_batches([batch])
-        rows = rows if held is None else pa.concat_tables([held, rows])
-        yield _matches(rows)
-        # The last document's suffixes and the one before meet the next batch.
-        ids = rows.column("id").to_numpy()
+        ids = batch.column("id").to_numpy(zero_copy_only=False)
+        goes_on = bool(held) and held[-1].column("id")[-1].as_py() == ids[0]
+        held.append(batch)
+        waiting = True
         other = np.flatnonzero(ids != ids[-1])
-        held = rows.slice(int(other[-1]) if len(other) else 0)
+        if goes_on and not len(other):
+            continue  # no other document yet
+        yield from _matches(pa.Table.from_batches(held))
+        # The last document's suffixes and the one before meet the next batch.
+        if len(other):
+            held = [batch.slice(int(other[-1]))]
+        elif len(held) > 1:
+            held = [held[-2].slice(held[-2].num_rows - 1), batch]
+        waiting = False
+    if waiting:
+        yield from _matches(pa.Table.from_batches(held))
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
