@@ -54,6 +54,15 @@ def test_formats_are_found_without_a_cue(spark):
     assert len(missed) <= 0.05 * len(whole), missed
 
 
+def test_long_credentials_are_found(spark):
+    rng = random.Random(5)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-"
+    token = ".".join(["eyJ" + "".join(rng.choices(signs, k=33)), "eyJ" + "".join(rng.choices(signs, k=2000)), "".join(rng.choices(signs, k=43))])
+    texts = [f"see {token} here", "see " + "aA1_" * 500 + " here", "-" * 100_000]  # made up for the test
+    rows = find_credentials(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(s.start, s.end) for s in row.spans] for row in rows] == [[(4, 4 + len(token))], [], []]
+
+
 def test_merged_states_form_the_language():
     rng = random.Random(1)
     strings = [[7, *rng.choices([1, 2], k=rng.randint(0, 30)), 8] for _ in range(500)]
