@@ -161,3 +161,23 @@ def test_very_active_session_is_split(spark, tmp_path):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_very_active_session_is_dealt_to_shares(spark):
+    """Each share of a session, and the clicks without one, get the right metrics; no task gets them all."""
+    n = F.col("id")
+    session = F.when(n % 10 < 6, 1).when(n % 10 < 8, None).otherwise(n)
+    clicks = spark.range(20_000).select(n.alias("click_id"), session.alias("session_id"))
+    sessions = clicks.where("session_id IS NOT NULL").groupBy("session_id").agg(F.count("*").alias("total_clicks"))
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in plain}
+    try:
+        for key, value in plain.items():
+            spark.conf.set(key, value)
+        rows = feat.with_session_metrics(clicks, sessions, share=500).withColumn("task", F.spark_partition_id())
+        assert rows.groupBy("task").count().agg(F.max("count")).first()[0] < 10_000
+        found = {tuple(r) for r in rows.select("click_id", "session_id", "total_clicks").collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == {(k, 1, 12_000) if k % 10 < 6 else (k, None, None) if k % 10 < 8 else (k, k, 1) for k in range(20_000)}
