@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clickscope.llm import passages
 from clickscope.llm.components import connected_components
 from clickscope.llm.jobs import rank_file
 from clickscope.llm.mixing import Schedule, mix_sources, stored_weights
@@ -19,6 +20,7 @@ from clickscope.llm.packing import pack_documents
 from clickscope.llm.passages import shared_passages
 from clickscope.llm.sharding import jump_hash, shard_documents
 from clickscope.llm.simhash import link_fingerprints, near_duplicates
+from clickscope.llm.store import saved
 
 RNG = np.random.default_rng(11)
 FIELDS = "doc_id long, text string, source string, task string"
@@ -256,3 +258,25 @@ def test_packed_sequences_follow_the_mixing_weights(spark, tmp_path, monkeypatch
         packed = corpus_pipeline.pack(spark, spark.read.parquet(path), str(tmp_path)).where("sequence_id < 20")
         shares.append(packed.agg(F.sum(F.when(F.col("doc_id") % 10 == 0, F.col("length"))) / F.sum("length")).first()[0])
     assert shares == pytest.approx([0.1, 0.5], abs=0.1)
+
+
+def test_equal_contexts_are_compared_once(spark, monkeypatch):
+    """Many copies of a passage take no more room than two when partners are looked up by hash."""
+    sizes = []
+
+    def counted(df, name):
+        out = saved(df, name)
+        if "key" in out.columns:
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(passages, "saved", counted)
+    seed = "0123456789ab" * 4  # made up for the test: hashes of twelve words
+    # Ids 1 to 40 share all words around the seed; the neighbours found leave one of them in doubt.
+    rows = [(i, 100, bytearray((seed + "x" * 152).encode()), bytearray(b"y" * 152)) for i in range(1, 41)]
+    suffixes = spark.createDataFrame(rows, "id long, at long, following binary, preceding binary")
+    near = [(i, 100, 0, 50, i % 40 + 1) for i in range(2, 41)] + [(1, 100, 5, 40, 2), (1, 100, 38, 5, 3)]
+    neighbours = spark.createDataFrame(near, "id long, at long, left long, right long, other long")
+    found = passages._between(suffixes, neighbours, 50).collect()
+    assert {r.id for r in found} == set(range(1, 41))
+    assert sizes and max(sizes) <= 39
