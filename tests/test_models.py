@@ -110,6 +110,16 @@ def test_spending_job_exports_the_table_and_needs_three_features(spark, sf_tiny,
         reg_jobs.run_spending_job(spark, sf_tiny)
 
 
+def test_spending_chart_reads_the_rows_of_the_job(spark, tmp_path, monkeypatch):
+    rows = "click_id long, total_clicks long, high_price_preference int, page1_main_category int"
+    spark.createDataFrame([(1, 3, 1, None), (2, 3, 1, None), (3, 3, 0, 4)], rows).write.parquet(f"{tmp_path}/rows")
+    spark.createDataFrame([(1, 9.5), (2, 9.5), (3, 9.5)], "click_id long, predicted_spending double").write.parquet(f"{tmp_path}/predictions")
+    monkeypatch.setattr(reg_jobs, "_SPENDING_RUNS", {"now": str(tmp_path)})
+    monkeypatch.setattr(reg_jobs, "table_version", lambda *_: "now")
+    points = reg_jobs.spending_scatter_points(spark, "no such folder").collect()
+    assert {tuple(r) for r in points} == {(3, 9.5, 1, None, 2), (3, 9.5, 0, 4, 1)}
+
+
 def test_new_files_change_a_table_version(spark, tmp_path):
     path = str(tmp_path / "clicks.parquet")
     spark.range(3).write.parquet(path)
