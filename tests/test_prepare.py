@@ -63,3 +63,12 @@ def test_dummy_columns_replace_codes(spark, sf_tiny):
     assert any(c.startswith("colour_") for c in out.columns)
     row = out.select(*[c for c in out.columns if c.startswith("location_")]).first()
     assert sum(row) in (0, 1)
+
+
+def test_indicators_of_many_codes_are_one_short_expression(spark):
+    codes = list(range(300))
+    sql = prepare.one_hot_expression("c", codes, as_double=True)
+    assert sql.count("CASE") == 1
+    rows = spark.createDataFrame([(7,), (None,), (999,)], "c int").selectExpr("c", f"{sql} AS x").collect()
+    assert [[i for i, v in enumerate(r.x) if v == 1.0] for r in rows] == [[7], [], []]
+    assert all(len(r.x) == 300 for r in rows)
